@@ -11,8 +11,10 @@ get their keys by joining to the dimension on the natural key.
 from __future__ import annotations
 
 import struct
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -172,6 +174,10 @@ def fingerprint64(text: str | None) -> int | None:
     return h - (1 << 64) if h >= (1 << 63) else h
 
 
+# Ship this module's code with the UDF so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @pandas_udf(LongType())
 def _fingerprint_udf(s: pd.Series) -> pd.Series:
     return pd.Series([fingerprint64(v) for v in s], dtype="Int64")

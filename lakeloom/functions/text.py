@@ -80,7 +80,7 @@ def date_or_null(col: Column | str, *patterns: tuple[str, str]) -> Column:
     c = _c(col)
     out = None
     for regex, pattern in patterns:
-        parsed = F.when(c.rlike(regex), F.try_to_date(c, F.lit(pattern)))
+        parsed = F.when(c.rlike(regex), F.try_to_date(c, pattern))
         out = parsed if out is None else F.coalesce(out, parsed)
     return out
 

@@ -216,7 +216,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Records that first landed more than seven days after the day they count."""
     landed, _ = _inputs(spark, folder)
     head = F.substring("ADMINISTERED_DATE", 1, 10)
-    day = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    day = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
     recs = landed.where(F.col("COUNTY").isNotNull()).withColumn("__day", day).where(F.col("__day").isNotNull())
     first = recs.groupBy("COUNTY", "ADMINISTERED_DATE", "__day").agg(F.min(instant("_ingestion_timestamp")).alias("first_landed"))
     lag = F.datediff(F.to_date("first_landed"), F.col("__day"))
