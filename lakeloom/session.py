@@ -18,6 +18,8 @@ _SETTINGS = {
     # Parquet dates and timestamps are written in the proleptic calendar without rebasing.
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
+    # JSON objects with a repeated key keep the last value, as JSON readers commonly do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
