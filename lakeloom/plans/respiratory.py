@@ -5,6 +5,7 @@ Grain of silver and of the fact: season × age group × regional office × week.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from lakeloom.functions.text import (
     US_DATE_LOOSE,
+    date_or_null,
     decimal_or_zero,
     empty_if_null,
     instant,
@@ -104,13 +106,16 @@ def bronze(pages: DataFrame) -> DataFrame:
     return land_records(pages, FEED)
 
 
-def silver(bronze_df: DataFrame) -> DataFrame:
+def silver(bronze_df: DataFrame, by: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """Latest record per raw (SEASON, AGE_GRP, RPHO_REGION, WEEKENDING), typed.
 
-    A malformed non-NULL week-ending date fails the job when silver is built.
+    A malformed non-NULL week-ending date fails the job when silver is built;
+    with ``strict=False`` it gives NULL and a true ``_malformed_date`` column
+    instead. Columns named in ``by`` (a run number, say) are kept and split
+    the key further.
     """
     latest = latest_per_key(
-        bronze_df, ["SEASON", "AGE_GRP", "RPHO_REGION", "WEEKENDING"], instant("_ingestion_timestamp")
+        bronze_df, [*by, "SEASON", "AGE_GRP", "RPHO_REGION", "WEEKENDING"], instant("_ingestion_timestamp")
     )
     out = []
     for key in BRONZE_KEYS:
@@ -119,7 +124,10 @@ def silver(bronze_df: DataFrame) -> DataFrame:
         if kind == "text":
             e = F.col(key)
         elif kind == "date":
-            e = strict_date(strip_unicode(key), US_DATE_LOOSE, "WEEKENDING")
+            if strict:
+                e = strict_date(strip_unicode(key), US_DATE_LOOSE, "WEEKENDING")
+            else:
+                e = date_or_null(strip_unicode(key), US_DATE_LOOSE)
         elif kind == "int?":
             e = integer_or_null(key)
         elif kind == "int":
@@ -129,7 +137,10 @@ def silver(bronze_df: DataFrame) -> DataFrame:
         else:
             e = empty_if_null(key)
         out.append(e.alias(name))
-    return latest.select(*out, "_ingestion_timestamp", "_batch_id")
+    extra = [] if strict else [
+        (F.col("WEEKENDING").isNotNull() & date_or_null(strip_unicode("WEEKENDING"), US_DATE_LOOSE).isNull()).alias("_malformed_date")
+    ]
+    return latest.select(*by, *out, "_ingestion_timestamp", "_batch_id", *extra)
 
 
 def dimension_rows(silver_df: DataFrame) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ and a county-day fact upserted by surrogate keys.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,14 +153,15 @@ def load_bronze(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def silver(bronze: DataFrame) -> DataFrame:
+def silver(bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest row per raw (COUNTY, ADMINISTERED_DATE), typed.
 
     Counts: integer text, else 0. ``administered_date``: zone-less ISO text with
     a 'T' read as UTC, else NULL. ``california_flag``: false only for 'NOT IN
-    CALIFORNIA' after trimming all Unicode blanks and upper-casing.
+    CALIFORNIA' after trimming all Unicode blanks and upper-casing. Columns
+    named in ``by`` (a run number, say) are kept and split the key further.
     """
-    latest = latest_per_key(bronze, ["COUNTY", "ADMINISTERED_DATE"], instant("_ingestion_timestamp"))
+    latest = latest_per_key(bronze, [*by, "COUNTY", "ADMINISTERED_DATE"], instant("_ingestion_timestamp"))
     out = []
     for c in SILVER_COLUMNS:
         if c == "county":
@@ -173,7 +175,7 @@ def silver(bronze: DataFrame) -> DataFrame:
             out.append(F.col(c))
         else:
             out.append(integer_or_zero(c.upper()).alias(c))
-    return latest.select(*out)
+    return latest.select(*by, *out)
 
 
 # ---------------------------------------------------------------- gold
