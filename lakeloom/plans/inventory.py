@@ -12,6 +12,8 @@ means broadcast joins decided on measured sizes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,8 +84,8 @@ def _unique_prices(prices: DataFrame, provider: str) -> DataFrame:
     return prices.where(F.col("provider") == provider).select("resource_type", "size", "monthly_cost").distinct()
 
 
-def gcp_resources(items: DataFrame, prices: DataFrame) -> DataFrame:
-    """GCP listing items as common resource records (one per item)."""
+def gcp_resources(items: DataFrame, prices: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """GCP listing items as common resource records (one per item); ``keep`` names listing columns to carry."""
     gcp = items.where(F.col("provider") == "gcp")
     item = F.col("item_v")
     name_v = _by_type({t: f[0] for t, f in GCP_FIELDS.items()}, item)
@@ -95,7 +97,7 @@ def gcp_resources(items: DataFrame, prices: DataFrame) -> DataFrame:
     shaped = gcp.select(
         "scan_id", "scan_ordinal", "item_index", "provider",
         F.coalesce("org", F.lit(NO_ORG)).alias("org"),
-        "project", "resource_type", "has_billing",
+        "project", "resource_type", "has_billing", *keep,
         present_text(name_v, "").alias("name"),
         _after_last_slash(present_text(loc_v, "global")).alias("location"),
         F.upper(present_text(status_v, "ACTIVE")).alias("status"),
@@ -111,7 +113,7 @@ def gcp_resources(items: DataFrame, prices: DataFrame) -> DataFrame:
         F.concat_ws("/", "project", "resource_type", "name").alias("resource_id"),
         "name", "location", "tags",
         F.when(F.col("has_billing"), F.col("__price")).otherwise(F.lit(0.0)).alias("monthly_cost"),
-        "status", "details",
+        "status", "details", *keep,
     )
 
 
@@ -135,8 +137,14 @@ def _aws_tags(item: Column) -> Column:
     return last_wins_map(F.filter(entries, lambda e: e["key"].isNotNull()))
 
 
-def aws_resources(items: DataFrame, prices: DataFrame) -> DataFrame:
-    """AWS listing items as common resource records; a bucket is kept once per scan and account."""
+def aws_resources(
+    items: DataFrame, prices: DataFrame, keep: Sequence[str] = (), buckets_once: bool = True
+) -> DataFrame:
+    """AWS listing items as common resource records; a bucket is kept once per scan and account.
+
+    ``keep`` names listing columns to carry; ``buckets_once=False`` keeps every
+    bucket sighting (needed where rows arrive as a stream).
+    """
     aws = items.where(F.col("provider") == "aws")
     item = F.col("item_v")
     is_name = F.substring(F.to_json(item), 1, 1) == '"'
@@ -152,17 +160,20 @@ def aws_resources(items: DataFrame, prices: DataFrame) -> DataFrame:
     shaped = aws.select(
         "scan_id", "scan_ordinal", "item_index", "provider",
         F.coalesce("org", F.lit(NO_ORG)).alias("org"),
-        "project", "region", "resource_type",
+        "project", "region", "resource_type", *keep,
         rid.alias("rid"),
         F.upper(present_text(status_v, "ACTIVE")).alias("status"),
         present_text(details_v, "").alias("details"),
         F.when(is_name, _no_tags()).otherwise(_aws_tags(item)).alias("tags"),
     )
-    buckets = shaped.where(F.col("resource_type") == GLOBAL_TYPE)
-    first = buckets.groupBy("scan_id", "project", "rid").agg(F.min("scan_ordinal").alias("scan_ordinal"))
-    once = shaped.where(F.col("resource_type") != GLOBAL_TYPE).unionByName(
-        buckets.join(first, ["scan_id", "project", "rid", "scan_ordinal"], "left_semi")
-    )
+    if buckets_once:
+        buckets = shaped.where(F.col("resource_type") == GLOBAL_TYPE)
+        first = buckets.groupBy("scan_id", "project", "rid").agg(F.min("scan_ordinal").alias("scan_ordinal"))
+        once = shaped.where(F.col("resource_type") != GLOBAL_TYPE).unionByName(
+            buckets.join(first, ["scan_id", "project", "rid", "scan_ordinal"], "left_semi")
+        )
+    else:
+        once = shaped
     aws_prices = _unique_prices(prices, "aws")
     sized = aws_prices.where(F.col("size").isNotNull()).select(
         "resource_type", F.col("size").alias("details"), F.col("monthly_cost").alias("__sized")
@@ -176,7 +187,7 @@ def aws_resources(items: DataFrame, prices: DataFrame) -> DataFrame:
         F.when(F.col("resource_type") == GLOBAL_TYPE, F.lit("global")).otherwise(F.col("region")).alias("location"),
         "tags",
         F.coalesce("__sized", "__default").alias("monthly_cost"),
-        "status", "details",
+        "status", "details", *keep,
     )
 
 

@@ -97,3 +97,29 @@ def test_provider_stream_keeps_last_run_with_records(spark, sf0001, scratch):
     wh = rf.refresh_providers(spark, landing, os.path.join(scratch, "stream"))
     for table in ("gold.revoked_by_state", "gold.revoked_trends", "silver.providers"):
         assert _rows(wh.read(table)) == _rows(seq_wh.read(table)), table
+
+
+def test_resource_state_ignores_arrival_order_and_resumes(spark, sf0001, scratch):
+    from lakeloom.streaming import resource_state as rs
+
+    listings = spark.read.parquet(os.path.join(sf0001, "inventory_listings.parquet"))
+    prices = spark.read.parquet(os.path.join(sf0001, "resource_prices.parquet"))
+    cut = listings.agg(F.percentile_approx("scanned_at", 0.5)).first()[0]
+    landing = os.path.join(scratch, "landing")
+    _land(prices, landing, "resource_prices")
+    # Newer listings land first; older ones arrive late, after a restart.
+    _land(listings.where(F.col("scanned_at") > cut), landing, "inventory_listings")
+    root = os.path.join(scratch, "state")
+    rs.track_resources(spark, landing, root)
+    _land(listings.where(F.col("scanned_at") <= cut), landing, "inventory_listings")
+    got = rs.track_resources(spark, landing, root)
+    want = rs.final_columns(rs.resource_state_rows(rs.sightings(listings, prices)))
+    assert _rows(got) == _rows(want)
+    seen = {}
+    for r in rs.sightings(listings, prices).select("resource_id", "scanned_at", "scan_id").collect():
+        first, last, scans = seen.get(r[0], (r[1], r[1], set()))
+        seen[r[0]] = (min(first, r[1]), max(last, r[1]), scans | {r[2]})
+    for r in got.collect():
+        first, last, scans = seen[r["resource_id"]]
+        assert (r["first_seen"], r["last_seen"], r["scans"]) == (first, last, len(scans))
+    assert got.count() == len(seen)
