@@ -265,12 +265,12 @@ def numbered(resources: DataFrame) -> DataFrame:
     """Each scan's resources numbered 1..N: provider (gcp first), org and project by first sighting,
     tag group (untagged last), type, then listing position."""
     seen = F.struct("scan_ordinal", "item_index")
-    org_first = resources.groupBy("scan_id", "provider", "org").agg(F.min(seen).alias("__org_first"))
     project_first = resources.groupBy("scan_id", "provider", "org", "project").agg(F.min(seen).alias("__project_first"))
-    framed = (
-        resources.join(org_first, ["scan_id", "provider", "org"])
-        .join(project_first, ["scan_id", "provider", "org", "project"])
-        .withColumn("tag_group", tag_text(F.col("tags")))
+    # An org is first seen where its first-seen project is: a roll-up of the small per-project table.
+    org = Window.partitionBy("scan_id", "provider", "org")
+    firsts = project_first.withColumn("__org_first", F.min("__project_first").over(org))
+    framed = resources.join(firsts, ["scan_id", "provider", "org", "project"]).withColumn(
+        "tag_group", tag_text(F.col("tags"))
     )
     order = [
         F.when(F.col("provider") == "gcp", 0).when(F.col("provider") == "aws", 1).otherwise(2),

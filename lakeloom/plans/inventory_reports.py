@@ -47,7 +47,9 @@ class Audit:
 def _audit(spark: SparkSession, folder: str) -> Audit:
     listings = read_table(spark, folder, "inventory_listings")
     prices = read_table(spark, folder, "resource_prices")
-    items = listing_items(listings)
+    # Every report reads the items several times (bucket sightings, per-type counts,
+    # first-seen orders), so the JSON is parsed once and the items are checkpointed.
+    items = listing_items(listings).checkpoint()
     scan_rows = inv.scans(listings)
     costs = bl.service_costs(read_table(spark, folder, "billing_exports"))
     return Audit(
