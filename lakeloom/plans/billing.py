@@ -94,3 +94,56 @@ def service_trend(exports: DataFrame) -> DataFrame:
         F.count_distinct("account_id").cast("bigint").alias("accounts"),
         F.bool_or(F.coalesce("estimated", F.lit(False))).alias("estimated"),
     )
+
+
+# Reference SQL (DuckDB, over a ``billing_exports`` view) stating what the jobs above return.
+_GROUPS_SQL = """
+WITH periods AS (
+    SELECT export_id, account_id, as_of, exported_at,
+           UNNEST(results) AS p, UNNEST(generate_series(0, len(results) - 1)) AS period_index
+    FROM billing_exports
+), groups AS (
+    SELECT export_id, account_id, as_of, exported_at, period_index,
+           TRY_CAST(p.TimePeriod.Start AS DATE) AS period_start,
+           TRY_CAST(p.TimePeriod."End" AS DATE) AS period_end,
+           p.Estimated AS estimated,
+           UNNEST(p.Groups) AS g, UNNEST(generate_series(0, len(p.Groups) - 1)) AS group_index
+    FROM periods
+), items AS (
+    SELECT *, g.Keys[1] AS service,
+           TRY_CAST(g.Metrics.BlendedCost.Amount AS DECIMAL(38, 18)) AS exact,
+           g.Metrics.BlendedCost.Unit AS unit
+    FROM groups
+)
+"""
+
+LINE_ITEMS_SQL = _GROUPS_SQL + """
+SELECT export_id, CAST(period_index AS INTEGER) AS period_index, CAST(group_index AS INTEGER) AS group_index,
+       account_id, as_of, period_start, period_end, estimated, service, CAST(exact AS DOUBLE) AS amount, unit
+FROM items
+"""
+
+SERVICE_COSTS_SQL = _GROUPS_SQL + """
+, newest AS (
+    SELECT account_id, as_of, arg_max(export_id, (exported_at, export_id)) AS export_id
+    FROM billing_exports GROUP BY account_id, as_of
+)
+SELECT i.account_id, i.as_of, i.service, CAST(SUM(i.exact) AS DOUBLE) AS amount
+FROM items i JOIN newest n USING (account_id, as_of, export_id)
+WHERE i.period_start >= i.as_of - 30 AND i.service IS NOT NULL AND i.exact IS NOT NULL
+GROUP BY i.account_id, i.as_of, i.service
+"""
+
+SERVICE_TREND_SQL = _GROUPS_SQL + """
+, newest AS (
+    SELECT account_id, TRY_CAST(p.TimePeriod.Start AS DATE) AS period_start,
+           TRY_CAST(p.TimePeriod."End" AS DATE) AS period_end,
+           arg_max(export_id, (exported_at, export_id)) AS export_id
+    FROM periods GROUP BY ALL
+)
+SELECT i.service, i.period_start, i.period_end, CAST(SUM(i.exact) AS DOUBLE) AS amount,
+       COUNT(DISTINCT i.account_id) AS accounts, bool_or(COALESCE(i.estimated, false)) AS estimated
+FROM items i JOIN newest n USING (account_id, period_start, period_end, export_id)
+WHERE i.service IS NOT NULL AND i.exact IS NOT NULL
+GROUP BY i.service, i.period_start, i.period_end
+"""
