@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.plans import billing as bl
 from lakeloom.plans import inventory as inv
-from lakeloom.session import scratch_dir
+from lakeloom.session import materialize, scratch_dir
 from lakeloom.sources.listings import listing_items, parsed_listings
 from lakeloom.sources.tables import read_table
 
@@ -48,8 +48,8 @@ def _audit(spark: SparkSession, folder: str) -> Audit:
     listings = read_table(spark, folder, "inventory_listings")
     prices = read_table(spark, folder, "resource_prices")
     # Every report reads the items several times (bucket sightings, per-type counts,
-    # first-seen orders), so the JSON is parsed once and the items are checkpointed.
-    items = listing_items(listings).checkpoint()
+    # first-seen orders), so the JSON is parsed once and the items are materialized.
+    items = materialize(listing_items(listings), "listing-items")
     scan_rows = inv.scans(listings)
     costs = bl.service_costs(read_table(spark, folder, "billing_exports"))
     return Audit(
