@@ -126,9 +126,12 @@ def key_drift(pages: DataFrame, feed: PageFeed) -> DataFrame:
     ).select(F.lit(feed.source).alias("source"), *RUN, "record_key", "kind", "records")
 
 
-def land_records(pages: DataFrame, feed: PageFeed) -> DataFrame:
+def land_records(pages: DataFrame, feed: PageFeed, keep_feed: bool = False) -> DataFrame:
     """Every record of every run as bronze text columns plus batch lineage.
 
+    With ``keep_feed`` the run's ``feed`` is kept as well, so that rows of two
+    feeds that share a batch id stay apart.
+
     Record keys match the feed's columns case-insensitively; a missing key
     gives NULL. A record carrying a key that its run's first record lacks
     fails the job (checked inside the projection, on the executors).
@@ -153,4 +156,5 @@ def land_records(pages: DataFrame, feed: PageFeed) -> DataFrame:
         *cols,
         F.coalesce(guard.cast("string"), F.col("_ingestion_timestamp")).alias("_ingestion_timestamp"),
         F.col("batch_id").alias("_batch_id"),
+        *(["feed"] if keep_feed else []),
     )

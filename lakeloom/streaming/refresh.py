@@ -123,10 +123,13 @@ def refresh_vaccines(spark: SparkSession, folder: str, root: str) -> Warehouse:
 def apply_respiratory_runs(wh: Warehouse, pages: DataFrame, runs: int) -> int | None:
     """Apply complete respiratory page runs ``0 … runs-1`` as one step."""
     rx.create_gold_tables(wh)
-    seq = pages.groupBy(F.col("batch_id").alias("_batch_id")).agg(F.min(SEQ).alias(SEQ))
+    seq = pages.groupBy("feed", F.col("batch_id").alias("_batch_id")).agg(F.min(SEQ).alias(SEQ))
     counts = sequence_check(pages.drop(SEQ), rx.FEED).join(pages.select(*RUN, SEQ).distinct(), RUN)
     empty = _first(counts.where(F.col("records") == 0))
-    b = wh.write("stage.respiratory_bronze_runs", land_records(pages.drop(SEQ), rx.FEED).join(F.broadcast(seq), "_batch_id"))
+    # One row per run in the micro-batch; the join strategy is left to the
+    # optimizer (broadcast below the size threshold, shuffle above it).
+    landed = land_records(pages.drop(SEQ), rx.FEED, keep_feed=True)
+    b = wh.write("stage.respiratory_bronze_runs", landed.join(seq, ["feed", "_batch_id"]).drop("feed"))
     s = wh.write("stage.respiratory_runs", rx.silver(b, by=[SEQ], strict=False))
     malformed = _first(s.where(F.col("_malformed_date")))
     keys = ["week_ending", "season", "rpho_region", "age_group"]
