@@ -115,8 +115,9 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = 16) -> DataFrame:
     groups = recipes.groupBy("recipe").agg(
         F.count(F.lit(1)).alias("group_size"), F.min(F.struct((-F.col("n_chars")).alias("shorter"), "doc_id")).alias("best")
     )
-    # Repeated rows travel as one row with a count.
-    rows = recipes.groupBy("recipe", "doc_id", "n_chars", "text_sha256").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    # Repeated rows travel as one row with a count. They are dealt out by id as well, so that the
+    # join below gets its own exchange, which Spark can split where one text has very many copies.
+    rows = recipes.repartition("recipe", "doc_id").groupBy("recipe", "doc_id", "n_chars", "text_sha256").agg(F.count(F.lit(1)).cast("int").alias("copies"))
     best = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("n_chars") == -F.col("best.shorter"))
     return rows.join(groups, "recipe").select(
         "doc_id",
