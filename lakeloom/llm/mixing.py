@@ -32,7 +32,7 @@ MAX_REPEATS = 2
 #: How far a source's longest or shortest documents may depart from its mean repeats, as a share of the room there is.
 LENGTH_TILT = 0.25
 #: Resolution of the histogram of ranks.
-RANK_BUCKETS = 65536
+RANK_BUCKETS = 4096
 
 
 def word_count(text: str | Column) -> Column:
