@@ -29,6 +29,8 @@ from lakeloom.session import materialize, scratch_dir
 #: Uncompressed bytes after which a frame is closed, and compressed bytes after which a bundle is.
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+#: Frames that one task reads.
+FRAMES_PER_TASK = 32
 #: Payloads below this size are stored in full, even when another record has the same.
 REVISIT_MIN_BYTES = 0
 #: Zstandard seekable format: magic numbers of the skippable frame and of its footer.
@@ -174,7 +176,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` lists, read from their frames; each frame is decompressed once."""
     places = F.collect_list(F.struct("offset", "length")).alias("places")  # bounded: the records of one frame
     frames = index.groupBy("bundle", "frame", "frame_start", "frame_size").agg(places)
-    return frames.select("bundle", "frame_start", "frame_size", "places").mapInArrow(lambda b: _read(b, folder), _RECORDS)
+    # The index is small, so Spark would read all frames in a few tasks.
+    tasks = 1 + index.select("bundle", "frame").distinct().count() // FRAMES_PER_TASK
+    frames = frames.select("bundle", "frame_start", "frame_size", "places").repartition(tasks, "bundle", "frame_start")
+    return frames.mapInArrow(lambda b: _read(b, folder), _RECORDS)
 
 
 def mark_revisits(pages: DataFrame, min_bytes: int = REVISIT_MIN_BYTES) -> DataFrame:
