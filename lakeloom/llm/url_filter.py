@@ -94,7 +94,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         strength = F.least(F.greatest(F.coalesce(strength, F.lit(2.0)), F.lit(2.0)), F.lit(100.0))
         a = F.col("b") + strength * F.col("mean")
         total = F.col("n") + strength
-        parent = fitted.select(*level, (a / total).alias("mean"), total.alias("strength"))
+        parent = materialize(fitted.select(*level, (a / total).alias("mean"), total.alias("strength")), "host-priors")
         above = level
         if level[-1] != "host":
             parent = parent.drop("strength")
