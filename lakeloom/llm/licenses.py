@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +47,8 @@ TEMPLATES = {
 #: Words a run needs to be chained, words that may lie between two chained runs, and the share of a passage that must be covered.
 MIN_RUN, MAX_GAP, MIN_COVERED = 3, 4, 0.6
 
-_RESULT = "struct<n_words:bigint,places:array<struct<label:string,word:bigint,n_words:int>>,spans:array<struct<label:string,first_word:bigint,last_word:bigint,covered:double>>>"
+_RESULT = "doc_id long, n_words long, places array<struct<label:string,word:bigint,n_words:int>>, spans array<struct<label:string,first_word:bigint,last_word:bigint,covered:double>>"
+_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 class SuffixAutomaton:
@@ -96,19 +96,13 @@ class SuffixAutomaton:
             self.link[state] = child if self.length[child] == self.length[last] + 1 else self._split(last, word, child)
         return state
 
-    def statistics(self, words: Sequence[str], start: int) -> Iterator[tuple[int, int, int]]:
-        """From ``start`` on, (position, state, length of the longest known run ending there), while there is one."""
-        state = length = 0
-        for i in range(start, len(words)):
-            word = words[i]
-            while state and word not in self.next[state]:
-                state = self.link[state]
-                length = self.length[state]
-            state = self.next[state].get(word, 0)
-            if not state:
-                return
-            length += 1
-            yield i, state, length
+    def step(self, state: int, length: int, word: str) -> tuple[int, int]:
+        """Matching statistics: the state and length of the longest known run that ends with ``word``."""
+        while state and word not in self.next[state]:
+            state = self.link[state]
+            length = self.length[state]
+        follow = self.next[state].get(word)
+        return (0, 0) if follow is None else (follow, length + 1)
 
 
 class LicenseScanner:
@@ -123,28 +117,99 @@ class LicenseScanner:
         #: Phrases that end where a state's run ends: (phrase, its number of words).
         whole = {(p, len(self.passages[p]) - 1): p for p in range(self.phrases)}
         self.closing = [[(whole[e], e[1] + 1) for e in sorted(ends & whole.keys())] for ends in self.automaton.ends]
+        self.closing[0] = []  # the empty run
+        for state in sorted(range(1, len(self.closing)), key=self.automaton.length.__getitem__):
+            # Phrases may also end a run's shorter endings, which occur in more places.
+            self.closing[state] = sorted({*self.closing[state], *self.closing[self.automaton.link[state]]})
         self.find = re.compile(WORD).findall
         self.known = self.automaton.next[0].keys()
 
     def scan(self, text: str | None) -> dict:
+        """Number of words, places of phrases, and spans covered by licence passages."""
         words = self.find((text or "").translate(_LOWER))
-        known, ends = self.known, self.automaton.ends
         places: list[dict] = []
         runs: dict[int, list[tuple[int, int, int]]] = {}
-        i, n = 0, len(words)
-        # Runs can only begin at words that some licence has.
-        for i in [k for k, w in enumerate(words) if w in known]:
-            if i < n and (not places or True) and i >= self._after:
-                self._after = i + 1
-                last = None
-                for at, state, length in self.automaton.statistics(words, i):
-                    self._after = at + 1
-                    for phrase, size in self.closing[state]:
-                        if size <= length:
-                            places.append({"label": self.labels[phrase], "word": at - size + 1, "n_words": size})
-                    if last and last[2] >= length:  # the run before could not be continued
-                        self._keep(runs, *last, ends)
-                    last = at, state, length
-                if last:
-                    self._keep(runs, *last, ends)
-        return {"n_words": n, "places": places, "spans": self._chain(runs)}
+        state = length = 0
+        before = -1
+        for i in [k for k, w in enumerate(words) if w in self.known]:  # other words end every run
+            if i != before + 1 and length:
+                self._keep(runs, before, state, length)
+                state = length = 0
+            follow, longer = self.automaton.step(state, length, words[i])
+            if longer <= length:
+                self._keep(runs, before, state, length)
+            state, length, before = follow, longer, i
+            for phrase, size in self.closing[state]:
+                if size <= length:
+                    places.append({"label": self.labels[phrase], "word": i - size + 1, "n_words": size})
+        self._keep(runs, before, state, length)
+        return {"n_words": len(words), "places": places, "spans": self._chain(runs)}
+
+    def _keep(self, runs: dict[int, list[tuple[int, int, int]]], end: int, state: int, length: int) -> None:
+        """Note a run that could not be continued under every passage that has it: (start in text, in passage, length)."""
+        if length >= MIN_RUN:
+            for passage, last in sorted(self.automaton.ends[state]):
+                if passage >= self.phrases:
+                    runs.setdefault(passage, []).append((end - length + 1, last - length + 1, length))
+
+    def _chain(self, runs: dict[int, list[tuple[int, int, int]]]) -> list[dict]:
+        """Join runs that follow each other in text and passage; chains that cover enough of it are spans."""
+        spans = []
+        for passage, found in runs.items():
+            chains: list[list[int]] = []  # first word, end in text, end in passage, words covered
+            for start, at, length in sorted(found):
+                last = chains[-1] if chains else None
+                if last and 0 <= start - last[1] <= MAX_GAP and 0 <= at - last[2] <= MAX_GAP:
+                    last[1:] = start + length, at + length, last[3] + length
+                elif last is None or length > last[3] or start >= last[1]:
+                    chains.append([start, start + length, at + length, length])
+            size = len(self.passages[passage])
+            for first, end, _, covered in chains:
+                if covered >= MIN_COVERED * size:
+                    spans.append({"label": self.labels[passage], "first_word": first, "last_word": end - 1, "covered": covered / size})
+        return sorted(spans, key=lambda s: (s["first_word"], s["label"], s["last_word"]))
+
+
+def _scan(batches: Iterator[pa.RecordBatch], phrases: Mapping[str, str], templates: Mapping[str, Sequence[str]]) -> Iterator[pa.RecordBatch]:
+    scanner = LicenseScanner(phrases, templates)
+    place = pa.struct([("label", pa.string()), ("word", pa.int64()), ("n_words", pa.int32())])
+    span = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("covered", pa.float64())])
+    for batch in batches:
+        found = [scanner.scan(t.as_py()) for t in batch.column(1)]
+        columns = [
+            batch.column(0),
+            pa.array([f["n_words"] for f in found], pa.int64()),
+            pa.array([f["places"] for f in found], pa.list_(place)),
+            pa.array([f["spans"] for f in found], pa.list_(span)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "places", "spans"])
+
+
+def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
+    """Licence phrases and passages in every row of ``docs`` (``doc_id``, ``text``).
+
+    Returns ``doc_id, n_words, places, spans``. ``places`` has every place where
+    a phrase's words stand consecutively, ``spans`` the stretches that cover most
+    of a passage, with the share covered. Words count from 0 and ASCII letters
+    match in either case. NULL and texts without words have no places or spans.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    return rows.mapInArrow(lambda batches: _scan(batches, phrases, templates), _RESULT)
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence labels of every document, with the places of the short phrases and the best cover as score."""
+    found = scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    base, n_base = F.col("places.label"), F.size("places").cast("bigint")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_base.alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.concat(base, F.col("spans.label"))).alias("labels"),
+        F.greatest(F.when(n_base > 0, 0.5).otherwise(0.0), F.coalesce(F.array_max("spans.covered"), F.lit(0.0))).alias("score"),
+        "spans",
+    )
