@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeloom.session import materialize
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``left`` node with the smallest ``left`` node of its component.
 
     ``edges`` holds one row per edge ``(left, right)`` (NULLs must be removed
@@ -24,7 +24,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     """
     e = materialize(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), "components-edges")
     labels = materialize(e.select("l").distinct().select("l", F.col("l").alias("label")), "components-labels")
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         right_min = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
         hop = e.join(right_min, "r").groupBy("l").agg(F.min("label").alias("hop"))
         nxt = hop.join(labels, "l").select("l", F.least("hop", "label").alias("label"))
@@ -38,4 +38,3 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         labels = jumped
         if changed.isEmpty():
             return labels.select(F.col("l").alias(left), "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -32,7 +32,8 @@ class Warehouse:
     def _path(self, *parts: str):
         return self._jvm.org.apache.hadoop.fs.Path("/".join((self.root,) + parts))
 
-    def _versions(self, table: str) -> list[int]:
+    def _versions(self, table: str, committed: bool = True) -> list[int]:
+        """Numbers of the table's versions; with ``committed`` false, also those whose write failed."""
         base = self._path(*table.split("."))
         if not self._fs.exists(base):
             return []
@@ -40,7 +41,7 @@ class Warehouse:
         for status in self._fs.listStatus(base):
             name = status.getPath().getName()
             if name.startswith("v") and name[1:].isdigit():
-                if self._fs.exists(self._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                if not committed or self._fs.exists(self._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                     out.append(int(name[1:]))
         return sorted(out)
 
@@ -63,9 +64,10 @@ class Warehouse:
         """Replace ``table`` with ``df`` atomically; returns the committed table.
 
         The row count is gathered by an observation during the write, so no
-        second pass over the data is made; it is kept in ``row_counts``.
+        second pass over the data is made; it is kept in ``row_counts``. A failed
+        write leaves its folder behind, so the next one takes a number beyond it.
         """
-        versions = self._versions(table)
+        versions = self._versions(table, committed=False)
         nxt = (versions[-1] + 1) if versions else 1
         loc = f"{self.root}/{table.replace('.', '/')}/v{nxt:08d}"
         obs = Observation(f"rows_{table.replace('.', '_')}_{nxt}")
