@@ -142,14 +142,19 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     buckets = full.select("class", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")).distinct()
     buckets = materialize(buckets, "near-buckets")
 
-    pivots = buckets.groupBy("bucket").agg(F.min(F.struct("class", "n")).alias("pivot"), F.count(F.lit(1)).alias("members"))
-    shared = pivots.where("members > 1").select("bucket", F.col("pivot.class").alias("b"), F.col("pivot.n").alias("m"))
-    to_pivot = buckets.join(shared, "bucket").where((F.col("class") != F.col("b")) & _similar_size("n", "m", min_percent))
-    stars = materialize(to_pivot.groupBy(F.col("class").alias("a")).agg(F.min("b").alias("b")), "near-stars")
+    # What others were copied from meets more of them than they meet each other: it makes the best pivot.
+    members = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = buckets.join(members, "bucket")
+    degrees = met.groupBy("class").agg(F.sum("members").alias("degree"))
+    shared = materialize(met.drop("members").join(degrees, "class"), "near-shared")
+    pivots = shared.groupBy("bucket").agg(F.max(F.struct("degree", "class", "n")).alias("pivot"))
+    to_pivot = shared.join(pivots, "bucket").where((F.col("class") != F.col("pivot.class")) & _similar_size("n", "pivot.n", min_percent))
+    best = to_pivot.groupBy(F.col("class").alias("a")).agg(F.max(F.struct("pivot.degree", "pivot.class")).alias("best"))
+    stars = materialize(best.select("a", F.col("best.class").alias("b")), "near-stars")
     links = confirm_links(rows, classes, stars, min_percent)
 
     labels = _components(links)
-    known = buckets.join(shared.select("bucket"), "bucket", "left_semi").join(labels, "class", "left")
+    known = shared.drop("degree").join(labels, "class", "left")
     known = known.withColumn("label", F.coalesce("label", "class"))
     apart = known.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("bucket")
     open_ = materialize(known.join(apart, "bucket", "left_semi"), "near-open")
