@@ -26,9 +26,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
 
 #: Documents that the estimates rest on: the closest half. Steps of re-estimation.
 CORE_SHARE, STEPS = 0.5, 3
-#: Squared distance beyond which a document is an outlier. Far above the 99.9% point of a normal
-#: vector (16), since text statistics have long tails.
-MAX_DISTANCE = 100.0
+#: Squared distance beyond which a document is an outlier: the 99.9% point of chi-square with three degrees of freedom.
+MAX_DISTANCE = 16.27
 #: Least standard deviation of each statistic, so that constant ones do not make every change an outlier.
 LEAST_SPREAD = (0.15, 0.08, 0.12)
 #: A group with fewer documents is judged with all documents of all groups.
