@@ -109,12 +109,15 @@ def refresh(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     return warehouse.write("gold.revoked_by_state", by_state(s))
 
 
+def load_bronze(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Replace bronze with the records of ``pages``; without records it stays as it was, and no row is returned."""
+    landed = bronze(pages)
+    return landed if landed.isEmpty() else warehouse.write("bronze.providers", landed)
+
+
 def provider_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, scratch_dir(spark, "provider-bronze"))
-    landed = bronze(_pages(spark, folder))
-    if landed.isEmpty():
-        raise ValueError("provider extract holds no record; bronze left as it was")
-    return wh.write("bronze.providers", landed)
+    return load_bronze(wh, _pages(spark, folder))
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,18 +135,20 @@ def revoked_provider_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revoked_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return by_state(_silver(spark, folder))
+    wh = Warehouse(spark, scratch_dir(spark, "revoked-by-state"))
+    return wh.write("gold.revoked_by_state", by_state(_silver(spark, folder)))
 
 
 def revoked_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return trends(_silver(spark, folder))
+    wh = Warehouse(spark, scratch_dir(spark, "revoked-trends"))
+    return wh.write("gold.revoked_trends", trends(_silver(spark, folder)))
 
 
 def revocations_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Revocations and distinct providers per year and trimmed reason text (NULLs form groups)."""
     s = _silver(spark, folder)
     return s.groupBy(
-        F.year("revocation_date").alias("year"), F.trim("revocation_reason").alias("reason")
+        F.year("revocation_date").alias("year"), strip_unicode("revocation_reason").alias("reason")
     ).agg(
         F.count(F.lit(1)).cast("bigint").alias("revocations"),
         F.count_distinct("npi").cast("bigint").alias("providers"),

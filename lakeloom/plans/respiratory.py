@@ -101,8 +101,8 @@ DIMENSIONS = {
 
 
 def bronze(pages: DataFrame) -> DataFrame:
-    """Every record of every run as text with lineage (paging checked first)."""
-    require_complete(pages, FEED)
+    """Every record of every run as text with lineage; incomplete runs and runs without records fail first."""
+    require_complete(pages, FEED, allow_empty=False)
     return land_records(pages, FEED)
 
 
@@ -174,12 +174,24 @@ def build_star(spark: SparkSession, pages: DataFrame) -> RespiratoryStar:
     return RespiratoryStar(s, dd, dims, fact_rows(s, dd, dims))
 
 
+def create_dimension(warehouse: Warehouse, table: str) -> DataFrame:
+    _, name, key = DIMENSIONS[table]
+    return warehouse.create_if_absent(
+        table, StructType([StructField(key, LongType(), False), StructField(name, StringType(), False)])
+    )
+
+
+def merge_dimension(warehouse: Warehouse, table: str, silver_df: DataFrame) -> DataFrame:
+    """Insert the members of ``silver_df`` that the dimension lacks; the others stay as they are."""
+    col, name, key = DIMENSIONS[table]
+    target = create_dimension(warehouse, table)
+    return warehouse.write(table, merge_insert_only(target, members(silver_df, col, name, key), [name]))
+
+
 def create_gold_tables(warehouse: Warehouse) -> None:
     warehouse.create_if_absent("gold.dim_date", vx.DIM_DATE_SCHEMA)
-    for table, (_, name, key) in DIMENSIONS.items():
-        warehouse.create_if_absent(
-            table, StructType([StructField(key, LongType(), False), StructField(name, StringType(), False)])
-        )
+    for table in DIMENSIONS:
+        create_dimension(warehouse, table)
     warehouse.create_if_absent("gold.fact_respiratory", FACT_SCHEMA)
 
 
@@ -210,7 +222,5 @@ def refresh(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     if pages.isEmpty():
         raise ValueError("empty respiratory extract; bronze left as it was")
     b = warehouse.write("bronze.respiratory", bronze(pages))
-    if b.isEmpty():
-        raise ValueError("respiratory extract holds no record")
     s = warehouse.write("silver.respiratory", silver(b))
     return apply_silver(warehouse, s)

@@ -69,10 +69,8 @@ def respiratory_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    col, name, key = rx.DIMENSIONS[table]
-    from lakeloom.operators.star import members
-
-    return members(_silver(spark, folder), col, name, key)
+    wh = Warehouse(spark, scratch_dir(spark, "respiratory-dimension"))
+    return rx.merge_dimension(wh, table, _silver(spark, folder))
 
 
 def dim_season_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +85,7 @@ def dim_age_group_build(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension(spark, folder, "gold.dim_age_group")
 
 
-UPSERT_CUTOFF = dt.datetime(2023, 1, 1)
+UPSERT_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def respiratory_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +97,7 @@ def respiratory_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     pages = _pages(spark, folder)
     started = pages.groupBy(*RUN).agg(F.min("fetched_at").alias("__started"))
     dated = pages.join(started, RUN)
-    cut = F.lit(UPSERT_CUTOFF).cast("timestamp")
+    cut = F.timestamp_seconds(F.lit(int(UPSERT_CUTOFF.timestamp())))
     all_silver = rx.silver(rx.bronze(pages))
     dd = vx.dim_date_rows(spark)
     dims = rx.dimension_rows(all_silver)
@@ -129,11 +127,12 @@ def respiratory_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     agg = long.groupBy("season", "week_ending", "virus").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("positives", "tests", "admissions", "deaths")]
     )
-    return agg.select(
+    summary = agg.select(
         "season", "week_ending", "virus", "positives", "tests", "admissions", "deaths",
         F.when(F.col("tests") != 0, F.col("positives") / F.col("tests")).cast("double").alias("positivity"),
         F.when(F.col("admissions") != 0, F.col("deaths") / F.col("admissions")).cast("double").alias("severity"),
     )
+    return Warehouse(spark, scratch_dir(spark, "respiratory-summary")).write("gold.respiratory_weekly_summary", summary)
 
 
 def _weekly_admissions(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:

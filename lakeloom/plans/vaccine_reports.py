@@ -65,8 +65,9 @@ def vaccine_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_county_merge(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder, check=False)
-    return star.dim_county
+    landed, population = _inputs(spark, folder)
+    wh = Warehouse(spark, scratch_dir(spark, "vaccine-counties"))
+    return vx.merge_counties(wh, vx.silver(vx.bronze_rows(landed)), population)
 
 
 def monthly_county_doses(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +101,7 @@ def vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
     def rate(c: str):
         return F.when(pop > 0, F.col(f"l.{c}") / pop).cast("double")
 
-    return latest.select(
+    coverage = latest.select(
         "county_name",
         F.col("l.full_date").alias("latest_date"),
         pop.alias("population"),
@@ -110,6 +111,7 @@ def vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
         rate("cumulative_up_to_date_count").alias("up_to_date_rate"),
         rate("cumulative_total_doses").alias("doses_per_capita"),
     )
+    return Warehouse(spark, scratch_dir(spark, "vaccine-coverage")).write("gold.vaccination_coverage", coverage)
 
 
 def vaccination_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,9 +129,10 @@ def vaccination_trends(spark: SparkSession, folder: str) -> DataFrame:
     def avg(n: int):
         return F.avg("total_doses").over(Window.orderBy(day).rangeBetween(-(n - 1), 0))
 
-    return daily.select(
+    trends = daily.select(
         "full_date", "total_doses", avg(7).alias("avg_7d"), avg(14).alias("avg_14d"), avg(30).alias("avg_30d")
     )
+    return Warehouse(spark, scratch_dir(spark, "vaccine-trends")).write("gold.vaccination_trends", trends)
 
 
 def top_counties_by_doses(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,7 +298,7 @@ def vaccine_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     checked before the write; the merged table is the target's next version.
     """
     landed, population = _inputs(spark, folder)
-    cut = F.lit(UPSERT_CUTOFF.replace(tzinfo=None)).cast("timestamp")
+    cut = F.timestamp_seconds(F.lit(int(UPSERT_CUTOFF.timestamp())))
     t = instant("_ingestion_timestamp")
     dd = vx.dim_date_rows(spark)
     dc = vx.county_members(vx.silver(vx.bronze_rows(landed)), population)

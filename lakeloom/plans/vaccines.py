@@ -243,6 +243,13 @@ def build_star(spark: SparkSession, landed: DataFrame, population: DataFrame) ->
     return VaccineStar(s, dd, dc, fact_rows(s, dd, dc))
 
 
+def merge_counties(warehouse: Warehouse, silver_df: DataFrame, population: DataFrame) -> DataFrame:
+    """Insert new counties and update changed populations; a NULL on either side changes nothing."""
+    target = warehouse.create_if_absent("gold.dim_county", DIM_COUNTY_SCHEMA)
+    members = county_members(silver_df, population)
+    return warehouse.write("gold.dim_county", merge_changed(target, members, "county_name", "population"))
+
+
 def create_gold_tables(warehouse: Warehouse) -> None:
     warehouse.create_if_absent("gold.dim_date", DIM_DATE_SCHEMA)
     warehouse.create_if_absent("gold.dim_county", DIM_COUNTY_SCHEMA)

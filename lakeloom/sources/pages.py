@@ -30,11 +30,17 @@ class PageFeed:
     columns: Sequence[str] = field(default_factory=tuple)
 
     def records(self, body):
-        """Column: the page's records as ``array<map<string,string>>`` (NULL when unreadable)."""
+        """Column: the page's records as ``array<map<string,string>>`` (NULL when unreadable).
+
+        ``from_json`` ignores what follows the first value. Read as the only element
+        of an array, a body with anything after its value is unreadable, as it should be.
+        """
+        page = RECORDS
         if self.enveloped:
-            schema = StructType([StructField("result", StructType([StructField("records", RECORDS)]))])
-            return F.from_json(body, schema).getField("result").getField("records")
-        return F.from_json(body, RECORDS)
+            page = StructType([StructField("result", StructType([StructField("records", RECORDS)]))])
+        values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(page), {"allowSingleQuotes": "false"})
+        value = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+        return value.getField("result").getField("records") if self.enveloped else value
 
 
 RUN = ["feed", "batch_id"]
@@ -78,10 +84,13 @@ def sequence_check(pages: DataFrame, feed: PageFeed) -> DataFrame:
     ).select(F.lit(feed.source).alias("source"), *RUN, "pages", "records", "complete")
 
 
-def require_complete(pages: DataFrame, feed: PageFeed) -> None:
-    bad = sequence_check(pages, feed).where(~F.col("complete")).select(*RUN).limit(5).collect()
-    if bad:
-        raise ValueError(f"incomplete page sequence in {feed.source} runs: {[tuple(r) for r in bad]}")
+def require_complete(pages: DataFrame, feed: PageFeed, allow_empty: bool = True) -> None:
+    """Fail when a run's paging is incomplete or, unless ``allow_empty``, when a run has no record."""
+    bad = ~F.col("complete") if allow_empty else ~F.col("complete") | (F.col("records") == 0)
+    found = sequence_check(pages, feed).where(bad).agg(F.count(F.lit(1)).alias("runs"), F.min(F.struct(*RUN)).alias("first")).first()
+    if found["runs"]:
+        what = "incomplete" if allow_empty else "incomplete or empty"
+        raise ValueError(f"{what} page sequence in {found['runs']} {feed.source} runs, the first {tuple(found['first'])}")
 
 
 def run_records(pages: DataFrame, feed: PageFeed) -> DataFrame:
