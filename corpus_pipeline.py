@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloom.llm import exact_dedup, mixing, near_dedup, packing, toxicity
 from lakeloom.session import materialize
 
+#: Least share of common shingles, in hundredths, at which one of two documents is left out of the corpus.
+NEAR_COPY_PERCENT = 80
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
@@ -27,7 +30,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ are then compared with each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,15 +28,27 @@ from lakeloom.session import materialize
 SHINGLE_WORDS = 5
 #: Least similarity of a link, in hundredths of the union.
 MIN_PERCENT = 85
-#: 32 bands of 4 hash functions with 2 values each: a pair at the least similarity is missed once in 26,000 times.
-BANDS, BAND_FUNCTIONS = 32, 4
+#: Hash functions of a band, with 2 values each, and the share of the pairs at the least similarity that may meet in no band.
+BAND_FUNCTIONS, MAX_MISSED = 4, 1 / 25_000
 #: Shingles hashed by all functions at a time.
 BLOCK = 2048
 
-_FACTORS = np.random.default_rng(20).integers(1, 2**63, BANDS * BAND_FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def band_count(min_percent: int) -> int:
+    """Bands that a signature needs to miss no more than ``MAX_MISSED`` of the pairs at ``min_percent``."""
+    if not 0 < min_percent <= 100:
+        raise ValueError(f"min_percent must be above 0 and at most 100, not {min_percent}")
+    agree = (min_percent / 100) ** (2 * BAND_FUNCTIONS)
+    return 1 if agree == 1 else math.ceil(math.log(MAX_MISSED) / math.log1p(-agree))
+
+
+def hash_factors(bands: int) -> np.ndarray:
+    """Odd factors, one for each hash function of ``bands`` bands."""
+    return np.random.default_rng(20).integers(1, 2**63, bands * BAND_FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def _fold(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One well-mixed 64-bit hash of each row of several columns."""
     out = None
@@ -56,30 +69,31 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(_fold(hashes[i : len(words) - width + 1 + i] for i in range(width)))
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """One bucket key per band of the min-max signature."""
-    low = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    high = np.zeros(len(_FACTORS), np.uint64)
+    bands = len(factors) // BAND_FUNCTIONS
+    low = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    high = np.zeros(len(factors), np.uint64)
     for i in range(0, len(shingles), BLOCK):
-        values = _FACTORS[:, None] * shingles[None, i : i + BLOCK]
+        values = factors[:, None] * shingles[None, i : i + BLOCK]
         np.minimum(low, values.min(axis=1), out=low)
         np.maximum(high, values.max(axis=1), out=high)
-    bands = np.concatenate([low.reshape(BANDS, -1), high.reshape(BANDS, -1)], axis=1)
-    return _fold([np.arange(BANDS, dtype=np.uint64), *bands.T])
+    values = np.concatenate([low.reshape(bands, -1), high.reshape(bands, -1)], axis=1)
+    return _fold([np.arange(bands, dtype=np.uint64), *values.T])
 
 
 def _digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
-def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterable[pa.RecordBatch], factors: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, bands = [], [], []
         for value in batch.column(1):
             s = shingle_set(value.as_py())
             sizes.append(len(s))
             digests.append(_digest(s))
-            bands.append(band_keys(s).view(np.int64) if len(s) else None)
+            bands.append(band_keys(s, factors).view(np.int64) if len(s) else None)
         columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "class", "bands"])
 
@@ -136,7 +150,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     components of their own; a NULL id is never the smallest unless all are NULL.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signed = materialize(rows.mapInArrow(_signatures, "doc_id long, n_shingles long, class binary, bands array<bigint>"), "near-signatures")
+    factors = hash_factors(band_count(min_percent))
+    signatures = rows.mapInArrow(lambda b: _signatures(b, factors), "doc_id long, n_shingles long, class binary, bands array<bigint>")
+    signed = materialize(signatures, "near-signatures")
     full = signed.where("n_shingles > 0")
     classes = materialize(full.groupBy("class").agg(F.min("doc_id").alias("first_id")), "near-classes")
     buckets = full.select("class", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")).distinct()

@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from lakeloom.llm import near_dedup as nd
 
 
@@ -56,3 +57,18 @@ def test_dropping(spark, odd_documents, no_documents):
     assert {r.doc_id for r in nd.drop_near_duplicates(docs).collect()} == {c for _, _, c in brute(docs.collect())}
     assert nd.drop_near_duplicates(odd_documents).columns == odd_documents.columns
     assert nd.drop_near_duplicates(no_documents).count() == nd.near_duplicates(no_documents).count() == 0
+
+
+def test_corpus_leaves_out_copies_from_80_percent(spark):
+    """Made-up texts of 100 shingles; changing the last words of a copy leaves 90 or 88 of them in common."""
+    base = [f"w{i}" for i in range(104)]
+    copy = lambda changed: " ".join(base[:-changed] + [f"x{i}" for i in range(changed)])
+    for changed, left in ((10, {1}), (12, {1, 2})):  # 90 of 110 and 88 of 112 shingles
+        docs = spark.createDataFrame([(1, " ".join(base)), (2, copy(changed))], "doc_id long, text string")
+        assert {r.doc_id for r in corpus_pipeline.remove_near_copies(spark, docs, "").collect()} == left
+
+
+def test_bands_for_each_limit():
+    """Pairs at the least similarity are missed equally seldom, whatever it is."""
+    for percent in (50, 80, 85, 99, 100):
+        assert (1 - (percent / 100) ** (2 * nd.BAND_FUNCTIONS)) ** nd.band_count(percent) <= nd.MAX_MISSED
