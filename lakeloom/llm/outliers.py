@@ -4,7 +4,10 @@ Every document gets a vector of transformed text statistics. For each language
 and source, the minimum covariance determinant gives a mean and a covariance
 that junk cannot pull towards itself: starting from medians, the half of the
 documents that lies closest is taken, the estimates are made from it, and this
-is repeated. Documents with a large Mahalanobis distance are rejected.
+is repeated. The estimates of a language and source are blended with those of the
+language, and these with those of all documents, so that few documents lean on
+more and many stand for themselves. Documents with a large Mahalanobis distance
+are rejected.
 
 All of it is DataFrame expressions and grouped aggregates, which Spark combines
 before shuffling, so a source with most of the documents is no hot spot.
@@ -30,8 +33,8 @@ CORE_SHARE, STEPS = 0.5, 3
 MAX_DISTANCE = 16.27
 #: Least standard deviation of each statistic, so that constant ones do not make every change an outlier.
 LEAST_SPREAD = (0.15, 0.08, 0.12)
-#: A group with fewer documents is judged with all documents of all groups.
-MIN_GROUP = 50
+#: Documents that the wider group counts as when its estimates are blended into those of a narrower one.
+WIDER_ROWS = 50
 _STATS = ("x1", "x2", "x3")
 
 
@@ -101,8 +104,9 @@ def _estimates(rows: DataFrame, scale: float) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """``group, e`` with the minimum-covariance-determinant mean and covariance of ``x1, x2, x3``."""
-    medians = rows.groupBy("group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(_STATS)])
+    """``group, n, e`` with the rows and the minimum-covariance-determinant mean and covariance of ``x1, x2, x3``."""
+    middle = [F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(_STATS)]
+    medians = materialize(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), *middle), "outlier-medians")
     apart = [F.percentile_approx(F.abs(F.col(x) - F.col(f"m{i}")), 0.5, 1000).alias(f"d{i}") for i, x in enumerate(_STATS)]
     spreads = rows.join(medians, "group").groupBy("group").agg(*apart)
     c = [(F.pow(F.col(f"d{i}") * 1.4826, 2) + LEAST_SPREAD[i] ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(3) for j in range(i, 3)]
@@ -114,7 +118,18 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         core = measured.join(limits, "group").where("distance <= limit")
         # The closest half of a normal vector of three has 1 / 2.6 of the whole covariance.
         found = _estimates(core.drop("e"), 2.6)
-    return materialize(found, "outlier-estimates")
+    return materialize(found.join(medians.select("group", "n"), "group"), "outlier-estimates")
+
+
+def _blend(own: str, n: str, wider: str) -> Column:
+    """Mean and covariance of ``n`` rows like ``own`` together with ``WIDER_ROWS`` rows like ``wider``."""
+    share = F.col(n) / (F.col(n) + WIDER_ROWS)
+    both = lambda k: share * F.col(f"{own}.{k}") + (1 - share) * F.col(f"{wider}.{k}")
+    gap = [F.col(f"{own}.m{i}") - F.col(f"{wider}.m{i}") for i in range(3)]
+    means = [both(f"m{i}").alias(f"m{i}") for i in range(3)]
+    # Means that lie apart add to the covariance of the whole.
+    spread = [(both(f"c{i}{j}") + share * (1 - share) * gap[i] * gap[j]).alias(f"c{i}{j}") for i in range(3) for j in range(i, 3)]
+    return F.when(F.col(own).isNull(), F.col(wider)).otherwise(F.struct(*means, *spread))
 
 
 def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -127,19 +142,17 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
     rows = materialize(_vector(text_statistics(docs)), "outlier-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    valid = rows.where("not base_failed")
-    own = F.to_json(F.array("lang", "source"))
-    sizes = valid.groupBy("lang", "source").count().where(F.col("count") >= MIN_GROUP)
-    groups = materialize(sizes.select(own.alias("group")), "outlier-groups")
-    every = valid.select(F.explode(F.array(own, F.lit("all"))).alias("group"), *_STATS)
-    estimates = robust_estimates(every.join(groups.union(groups.sparkSession.createDataFrame([("all",)], "group string")), "group", "left_semi"))
-    whole = estimates.where("group = 'all'").select(F.col("e").alias("common"))
-    per_group = estimates.join(groups, "group")
-    common = whole.agg(F.first("common").alias("common"))
-    judged = rows.withColumn("group", own).join(per_group, "group", "left").join(F.broadcast(common))  # one row
-    distance = judged.withColumn("e", F.coalesce("e", "common")).withColumn("distance", _distance())
+    own, language, every = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("all")
+    levels = rows.where("not base_failed").select(F.explode(F.array(own, language, every)).alias("group"), *_STATS)
+    estimates = robust_estimates(levels)
+    of = lambda group, e, n: estimates.select(F.col("group").alias(group), F.col("e").alias(e), F.col("n").alias(n))
+    common = estimates.where("group = 'all'").agg(F.first("e").alias("common"))
+    groups = rows.select(own.alias("group"), language.alias("language")).distinct()
+    groups = groups.join(of("group", "own", "n"), "group", "left").join(of("language", "wider", "m"), "language", "left").join(F.broadcast(common))  # one row
+    blended = groups.withColumn("wider", _blend("wider", "m", "common")).select("group", _blend("own", "n", "wider").alias("e"))
+    judged = rows.withColumn("group", own).join(materialize(blended, "outlier-groups"), "group").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
-    return distance.withColumn("kept", kept).drop("group", "e", "common", *_STATS)
+    return judged.withColumn("kept", kept).drop("group", "e", *_STATS)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

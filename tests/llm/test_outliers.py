@@ -37,6 +37,19 @@ def test_distance_and_verdicts(spark):
     assert {r.doc_id for r in judged if not r.kept} == {i for i in range(0, 400, 4)}
 
 
+def test_small_groups_have_their_own_measure(spark):
+    """Made-up texts: 20 and 49 clean ones in a script with few blanks are kept, and symbol junk among them is not."""
+    rng = random.Random(9)
+    word = lambda least, most: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(least, most)))
+    text = lambda least, most: [word(least, most) for _ in range(rng.randrange(20, 80))]
+    rows = [(i, " ".join(text(2, 9)), "en", "s") for i in range(400)]
+    rows += [(1000 + i, " ".join(text(15, 40)), "th", "s") for i in range(49)]
+    rows += [(2000 + i, " ".join(text(15, 40)), "ja", "s") for i in range(20)]
+    rows += [(3000 + i, " ".join(w + "$%" * 30 for w in text(15, 40)), lang, "s") for i, lang in enumerate(["th", "ja", "en"])]
+    judged = ol.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {3000, 3001, 3002}
+
+
 def test_odd_rows(odd_documents, no_documents):
     judged = ol.judge_quality(odd_documents)
     assert judged.count() == odd_documents.count() and judged.where("kept is null").count() == 0
