@@ -10,7 +10,8 @@ a dozen Spark jobs per run, so the ready runs of a micro-batch are applied as
 one plan with the same outcome: bronze and silver end as the last run's, the
 dimensions gain every run's members, and each fact key takes the row of the
 latest run that holds it (a row reaches the fact only if its county was a
-dimension member by its own run).
+dimension member by its own run). Provider runs are whole extracts that replace
+every table, and are applied one by one.
 """
 
 from __future__ import annotations
@@ -179,15 +180,6 @@ def refresh_respiratory(spark: SparkSession, folder: str, root: str) -> Warehous
 # ---------------------------------------------------------------- revoked providers
 
 
-def apply_provider_runs(wh: Warehouse, pages: DataFrame, runs: int) -> int | None:
-    """Complete provider runs replace bronze, silver and marts, so only the last run with records counts."""
-    counts = sequence_check(pages.drop(SEQ), pv.FEED).join(pages.select(*RUN, SEQ).distinct(), RUN)
-    last = counts.where(F.col("records") > 0).agg(F.max(SEQ)).first()[0]
-    if last is not None:
-        pv.refresh(wh, pages.where(F.col(SEQ) == last).drop(SEQ))
-    return None
-
-
 def refresh_providers(spark: SparkSession, folder: str, root: str) -> Warehouse:
     """Apply every complete landed revoked-provider run; runs without records change nothing."""
     schema = read_table(spark, folder, "provider_pages").schema
@@ -195,7 +187,7 @@ def refresh_providers(spark: SparkSession, folder: str, root: str) -> Warehouse:
     feed = RunFeed(
         RUN,
         F.col("fetched_at"),
-        lambda rows, runs: apply_provider_runs(wh, rows, runs),
+        None,
         lambda rows: pv.refresh(wh, rows),
         _page_status(pv.FEED),
     )

@@ -99,6 +99,22 @@ def test_provider_stream_keeps_last_run_with_records(spark, sf0001, scratch):
         assert _rows(wh.read(table)) == _rows(seq_wh.read(table)), table
 
 
+def test_provider_stream_applies_every_run_and_stops_at_a_bad_one(spark, scratch):
+    """Made-up extracts; the third has a record key that its first record lacks."""
+    bodies = ['[{"npi": "1", "state": "CA"}]', '[{"npi": "2", "state": "NV"}]', '[{"npi": "3"}, {"npi": "4", "state": "CA"}]', '[{"npi": "5", "state": "OR"}]']
+    rows = [(i, "revoked", f"b{i}", f"2024-01-0{i + 1} 00:00:00", 0, body) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, feed string, batch_id string, fetched_at string, page_offset long, body string")
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
+    _land(pages.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")), landing, "provider_pages")
+    with pytest.raises(Exception, match="record key absent"):
+        rf.refresh_providers(spark, landing, root)
+    wh = Warehouse(spark, os.path.join(root, "warehouse"))
+    assert [r.state for r in wh.read("gold.revoked_by_state").collect()] == ["NV"]
+    for table in ("bronze.providers", "silver.providers", "gold.revoked_trends", "gold.revoked_by_state"):
+        assert len(wh._versions(table)) == 2, table
+    assert _rows(spark.read.parquet(os.path.join(root, "runs", "applied"))) == [("revoked", "b0"), ("revoked", "b1")]
+
+
 def test_resource_state_ignores_arrival_order_and_resumes(spark, sf0001, scratch):
     from lakeloom.streaming import resource_state as rs
 
