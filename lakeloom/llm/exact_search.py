@@ -115,7 +115,7 @@ def exact_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataFra
     asked = whole.where(queries).groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     both = candidates.union(asked.select(everywhere, F.lit(1), "vec_id", "embedding"))
-    dealt = both.repartition(blocks, "block").sortWithinPartitions("block", "is_query", "vec_id")
+    dealt = both.repartitionById(blocks, "block").sortWithinPartitions("block", "is_query", "vec_id")
     hits = dealt.mapInArrow(lambda batches: _search(batches, k), _HITS)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return hits.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

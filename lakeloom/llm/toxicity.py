@@ -8,8 +8,10 @@ toxic spans and, through a small logistic model, the score of the document.
 
 The labels say only which documents are toxic. For training, words of toxic
 documents count as toxic where they carry a mark that toxic documents have far
-more often than clean ones. The model is fitted on a bounded sample; every text
-is scored as a whole, in memory proportional to the text.
+more often than clean ones. The model is fitted on a bounded number of labelled
+documents, each taken whole. Executors keep their words and add up the slopes of
+every step, so that the driver holds the weights and no text. Scoring takes memory
+proportional to the longest text.
 """
 
 from __future__ import annotations
@@ -17,22 +19,30 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Labelled rows to learn from at most, of each label, and the longest text among them in characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 4000, 100_000
+from lakeloom.session import materialize
+
+#: Labelled rows to learn from at most, of each label.
+SAMPLE_ROWS = 4000
 #: One in so many labelled rows is held out: those whose CRC-32 of the id is a multiple of it.
 HELD_OUT = 5
 #: Weights of hashed marks.
 BUCKETS = 1 << 20
 #: Words of a segment that is computed as one row of a matrix.
 SEGMENT = 64
-#: Segments to train on at most, passes over them and the step of the gradient ascent.
-TRAIN_SEGMENTS, EPOCHS, STEP = 20_000, 25, 0.5
+#: Segments that are trained on at a time, passes over all of them and the step of the gradient ascent.
+GROUP, EPOCHS, STEP = 1000, 25, 0.5
+#: Tasks of a pass at most; the driver gets the slopes of all of them at once.
+TASKS = 32
+#: One in so many sampled documents is set aside for the weights of the document score.
+SCORED = 4
 #: A mark needs so many toxic documents, and so many times the share that it has among clean documents.
 MIN_DOCUMENTS, MIN_RATIO = 5, 25.0
 #: Weight by which padding is clean for certain.
@@ -40,6 +50,8 @@ CLEAN = -30.0
 
 WORD = re.compile(r"[^\W\d_]+")
 
+_TRAINED = "marks binary, words binary, tags binary, ends binary"
+_SLOPES = "at binary, slopes binary, bias double, pairs array<double>"
 _SCORES = "doc_id long, score double, spans array<struct<start:int,end:int,probability:double>>"
 
 
@@ -63,12 +75,13 @@ def segments(weights: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return matrix.reshape(-1, SEGMENT), at
 
 
-def marginals(matrix: np.ndarray, starts: np.ndarray, change: np.ndarray) -> np.ndarray:
+def marginals(matrix: np.ndarray, starts: np.ndarray, change: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
     """Probability of the toxic tag for every cell; ``starts`` marks rows that begin a text.
 
     ``change`` holds the weights of going from tag to tag. Texts begin and end
     clean. Rows are first reduced to one transfer matrix each, then the few row
     borders are passed along one after the other, then all rows are filled in.
+    The expected number of each pair of tags is added to ``pairs``, if given.
     """
     step = np.exp(change)
     weight = np.exp(np.clip(matrix, CLEAN, -CLEAN))
@@ -97,7 +110,7 @@ def marginals(matrix: np.ndarray, starts: np.ndarray, change: np.ndarray) -> np.
         w = rows[r]
         a, b = w[0] * a + w[1] * b, w[2] * a + w[3] * b
         a, b = a / (a + b), b / (a + b)
-    forward = np.empty((width, n, 2))
+    forward, first = np.empty((width, n, 2)), before
     for t in range(width):
         before = before @ step
         before[:, 1] *= weight[:, t]
@@ -107,7 +120,11 @@ def marginals(matrix: np.ndarray, starts: np.ndarray, change: np.ndarray) -> np.
     for t in range(width - 1, -1, -1):
         toxic = forward[t, :, 1] * after[:, 1]
         out[:, t] = toxic / (toxic + forward[t, :, 0] * after[:, 0])
-        after = after * np.stack([np.ones(n), weight[:, t]], axis=1) @ step.T
+        onward = after * np.stack([np.ones(n), weight[:, t]], axis=1)
+        if pairs is not None:
+            joint = (forward[t - 1] if t else first)[:, :, None] * step * onward[:, None, :]
+            pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        after = onward @ step.T
         after /= after.sum(axis=1, keepdims=True)
     return out
 
@@ -155,64 +172,126 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.dot(self.document, self.summary(p)))))
 
 
-def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Fit the model; a quarter of the texts is set aside for the weights of the document score."""
-    model = ToxicityModel(np.zeros(BUCKETS, np.float64), np.zeros((2, 2)), -4.0)
-    y = np.array(toxic, dtype=bool)
-    if y.all() or not y.any():  # nothing to tell apart
-        model.document[0] = 3.0 if len(y) and y.all() else -3.0
-        return model
-    words = [WORD.findall(t.lower()) for t in texts]
-    index: dict[str, int] = {}
-    ids = [np.array([index.setdefault(w, len(index)) for w in ws], dtype=np.int64) for ws in words]
-    table = np.array([marks(w) for w in index], dtype=np.int64).reshape(-1, 6)
-    fitted = np.arange(len(texts)) % 4 != 3
-    seen = np.zeros((2, BUCKETS))
-    for i in np.flatnonzero(fitted):
-        seen[int(y[i]), np.unique(table[np.unique(ids[i])])] += 1
-    n_clean, n_toxic = max(1, (~y & fitted).sum()), max(1, (y & fitted).sum())
-    ratio = (seen[1] / n_toxic) / ((seen[0] + 1) / n_clean)
-    marked = (seen[1] >= MIN_DOCUMENTS) & (ratio >= MIN_RATIO)
-    toxic_word = marked[table].any(axis=1)
-
-    # Segments with toxic words first, then others, up to the bound.
-    rows, tags = [], []
-    for i in np.flatnonzero(fitted):
-        for a in range(0, len(ids[i]), SEGMENT - 1):
-            part = ids[i][a : a + SEGMENT - 1]
-            rows.append(part)
-            tags.append(toxic_word[part] & y[i])
-    has = np.array([t.any() for t in tags], dtype=bool)
-    order = np.random.default_rng(0).permutation(len(rows))
-    order = np.concatenate([order[has[order]][: TRAIN_SEGMENTS // 2], order[~has[order]]])[:TRAIN_SEGMENTS]
-    if not len(order):
-        return model
-    rows, tags = [rows[i] for i in order], np.concatenate([tags[i] for i in order]).astype(float)
-    flat = table[np.concatenate(rows)]
-    ends = np.cumsum([len(r) for r in rows])
-    starts = np.ones(len(rows), bool)
-    tag_rows, at = segments(tags, ends)
-    tag_rows[tag_rows < 0] = 0
-    pair = np.stack([tag_rows[:, :-1].ravel(), tag_rows[:, 1:].ravel()])
-    # Transition weights from the tags' own pairs, relative to how often the second tag occurs.
-    counts = np.array([[np.sum((pair[0] == i) & (pair[1] == j)) + 1.0 for j in (0, 1)] for i in (0, 1)])
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    model.change = np.log(shares / (counts.sum(axis=0) / counts.sum()))
-    squares = np.full(BUCKETS, 1e-2)
-    bias_square = 1e-2
+def _count_marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean documents (toxic, text) of this task each mark occurs."""
+    seen = np.zeros((2, BUCKETS), np.int64)
+    for batch in batches:
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = set(WORD.findall((text.as_py() or "").lower()))
+            seen[toxic, list({m for w in words for m in marks(w)})] += 1
+    at = np.flatnonzero(seen.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[1, at]), pa.array(seen[0, at])], names=["mark", "toxic", "clean"])
+
+
+def _training_words(batches: Iterable[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Words and their tags of documents (toxic, text), cut into segments of which each row has ``GROUP``.
+
+    A word is its marks, as places in the list of the marks that the row has.
+    """
+    known: dict[str, list[int]] = {}
+    words, tags, lengths = [], [], []
+
+    def row() -> pa.RecordBatch:
+        here, places = np.unique(np.concatenate(words), return_inverse=True)
+        parts = here.astype(np.int32), places.astype(np.int32), np.concatenate(tags), np.cumsum(lengths)
+        return pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts], names=["marks", "words", "tags", "ends"])
+
+    for batch in batches:
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for part in _slices(WORD.finditer((text.as_py() or "").lower()), SEGMENT - 1):
+                if len(known) > 200_000:
+                    known.clear()
+                found = np.array([known.get(w) or known.setdefault(w, marks(w)) for w in part])
+                words.append(found)
+                tags.append(marked[found].any(axis=1) & bool(toxic))
+                lengths.append(len(part))
+                if len(words) == GROUP:
+                    yield row()
+                    words, tags, lengths = [], [], []
+    if words:
+        yield row()
+
+
+def _slices(found: Iterator[re.Match], size: int) -> Iterator[list[str]]:
+    while part := [m.group() for m in islice(found, size)]:
+        yield part
+
+
+def _slopes(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    """How the likelihood of this task's tags changes with the model's weights."""
+    slopes, bias, pairs = np.zeros(BUCKETS), 0.0, np.zeros((2, 2))
+    for batch in batches:
+        for row in zip(*batch.columns):
+            here, words, tags, ends = (np.frombuffer(v.as_buffer(), t) for v, t in zip(row, (np.int32, np.int32, bool, np.int64)))
+            weights = model.marks[here][words].reshape(len(tags), -1)
+            matrix, at = segments(model.bias + weights.sum(axis=1), ends)
+            true = np.zeros(matrix.size, np.int64)
+            true[at] = tags
+            before = np.pad(true.reshape(matrix.shape), ((0, 0), (1, 0)))[:, :-1].ravel()
+            expected = np.zeros((2, 2))
+            error = tags - marginals(matrix, np.ones(len(matrix), bool), model.change, expected).ravel()[at]
+            pairs += np.bincount(2 * before + true, minlength=4).reshape(2, 2) - expected
+            bias += error.sum()
+            slopes[here] += np.bincount(words, np.repeat(error, weights.shape[1]), len(here))
+    at = np.flatnonzero(slopes)
+    columns = [pa.array([at.astype(np.int32).tobytes()], pa.binary()), pa.array([slopes[at].tobytes()], pa.binary())]
+    columns += [pa.array([bias]), pa.array([pairs.ravel().tolist()], pa.list_(pa.float64()))]
+    yield pa.RecordBatch.from_arrays(columns, names=["at", "slopes", "bias", "pairs"])
+
+
+def _fit_tags(words: DataFrame) -> ToxicityModel:
+    """Gradient ascent on the likelihood of the tags, with a step of its own for every weight."""
+    model = ToxicityModel(np.zeros(BUCKETS), np.zeros((2, 2)), -4.0)
+    squares, bias_square, pair_squares = np.full(BUCKETS, 1e-2), 1e-2, np.full((2, 2), 1e-2)
     for _ in range(EPOCHS):
-        matrix, at = segments(model.bias + model.marks[flat].sum(axis=1), ends)
-        error = tags - marginals(matrix, starts, model.change).ravel()[at]
-        slope = np.bincount(flat.ravel(), np.repeat(error, flat.shape[1]), BUCKETS) - 0.05 * model.marks
+        slope, bias, pairs = -0.05 * model.marks, 0.0, np.zeros((2, 2))
+        for part in words.mapInArrow(partial(_slopes, model=model), _SLOPES).collect():
+            slope[np.frombuffer(part.at, np.int32)] += np.frombuffer(part.slopes)
+            bias += part.bias
+            pairs += np.reshape(part.pairs, (2, 2))
         squares += slope**2
+        bias_square += bias**2
+        pair_squares += pairs**2
         model.marks += STEP * slope / np.sqrt(squares)
-        bias_square += error.sum() ** 2
-        model.bias += STEP * error.sum() / np.sqrt(bias_square)
+        model.bias += STEP * bias / np.sqrt(bias_square)
+        model.change += STEP * pairs / np.sqrt(pair_squares)
+    return model
+
+
+def _summaries(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            x = model.summary(model.tag([text.as_py() or ""])[0])
+            yield pa.RecordBatch.from_arrays([pa.array([float(toxic)]), pa.array([x], pa.list_(pa.float64()))], names=["toxic", "x"])
+
 
-    rest = np.flatnonzero(~fitted)
-    if y[rest].any() and not y[rest].all():
-        x = np.array([model.summary(p) for p in model.tag([texts[i] for i in rest])])
-        w, target = np.zeros(3), y[rest].astype(float)
+def train(sample: DataFrame) -> ToxicityModel:
+    """Fit the model to whole documents (``id``, ``toxic`` 0 or 1, ``text``).
+
+    Without documents of both labels there is nothing to tell apart, and all texts score alike.
+    """
+    tasks = min(TASKS, sample.sparkSession.sparkContext.defaultParallelism)
+    sample = sample.repartition(tasks, "id").withColumn("scored", F.pmod(F.xxhash64("id"), F.lit(SCORED)) == 0)
+    counts = {(r.toxic, r.scored): r["count"] for r in sample.groupBy("toxic", "scored").count().collect()}
+    n_clean, n_toxic = counts.get((0, False), 0), counts.get((1, False), 0)
+    if not n_clean or not n_toxic:
+        model = ToxicityModel(np.zeros(BUCKETS), np.zeros((2, 2)), -4.0)
+        model.document[0] = 3.0 if n_toxic else -3.0
+        return model
+    fitted = sample.where("not scored").select("toxic", "text")
+    seen = fitted.mapInArrow(_count_marks, "mark long, toxic long, clean long").groupBy("mark").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    telling = (F.col("toxic") >= MIN_DOCUMENTS) & (F.col("toxic") * n_clean >= MIN_RATIO * n_toxic * (F.col("clean") + 1))
+    marked = np.zeros(BUCKETS, bool)
+    marked[[r.mark for r in seen.where(telling).select("mark").toLocalIterator()]] = True
+    # Kept for all passes; what is lost with an executor is made again from the written sample.
+    words = fitted.mapInArrow(lambda batches: _training_words(batches, marked), _TRAINED).persist()
+    model = _fit_tags(words)
+    words.unpersist()
+
+    scored = sample.where("scored").select("toxic", "text").mapInArrow(lambda b: _summaries(b, model), "toxic double, x array<double>").collect()
+    target = np.array([r.toxic for r in scored])
+    if target.any() and not target.all():
+        x, w = np.array([r.x for r in scored]), np.zeros(3)
         for _ in range(30):  # Newton's method with a light penalty
             p = 1 / (1 + np.exp(-x @ w))
             hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3)
@@ -227,14 +306,15 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from at most ``rows`` documents of each label (``labels.toxic``), picked by a hash of the text's id."""
-    known = docs.select(F.col("doc_id").alias("id"), "text").where(F.length("text") <= SAMPLE_CHARS)
-    marked = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select(F.col("doc_id").alias("id"), "toxic").distinct()
+    """Learn from at most ``rows`` documents of each label (``labels.toxic``), picked by a hash of the text's id.
+
+    Labels other than 0 and 1 don't count. An id with both labels counts as both, and
+    documents that repeat an id are all learned from.
+    """
+    marked = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")).distinct()
     picked = [marked.where(F.col("toxic") == v).orderBy(F.xxhash64("id"), "id").limit(rows) for v in (0, 1)]
-    sample = known.join(picked[0].unionByName(picked[1]), "id").toArrow()
-    order = sorted(range(sample.num_rows), key=lambda i: zlib.crc32(b"%d" % sample["id"][i].as_py()))
-    texts, toxic = sample["text"].to_pylist(), sample["toxic"].to_pylist()
-    return train([texts[i] for i in order], [toxic[i] for i in order])
+    known = docs.select(F.col("doc_id").alias("id"), "text")
+    return train(materialize(known.join(picked[0].unionByName(picked[1]), "id"), "toxicity-sample"))
 
 
 def _spans(text: str, p: np.ndarray) -> list[dict]:
@@ -270,19 +350,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Spans are character offsets of toxic runs of words. NULL and texts without
     words get the score of a text in which nothing toxic was found.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return rows.mapInArrow(lambda batches: _score(batches, shared.value), _SCORES)
+    return rows.mapInArrow(lambda batches: _score(batches, model), _SCORES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """``docs`` without the rows that score ``limit`` or more; the other rows stay as they are, repeats included."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.schema.get_field_index("text")
-            scores = [s for part in _score([batch.select([text, text])], shared.value) for s in part.column(1).to_pylist()]
+            scores = [s for part in _score([batch.select([text, text])], model) for s in part.column(1).to_pylist()]
             yield batch.filter(pa.array([s < limit for s in scores], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)

@@ -35,8 +35,28 @@ def test_marginals_against_all_taggings():
     assert np.allclose(got, toxic / total)
 
 
-def test_long_texts_do_not_depend_on_their_neighbours():
-    model = tx.train(*examples(200, 1))
+def test_expected_pairs_against_all_taggings():
+    rng = np.random.default_rng(3)
+    change, weights = rng.normal(size=(2, 2)), rng.normal(size=6)
+    matrix, _ = tx.segments(weights, np.array([6]))
+    got, total, expected = np.zeros((2, 2)), 0.0, np.zeros((2, 2))
+    tx.marginals(matrix, np.array([True]), change, got)
+    padding = matrix.shape[1] - 6
+    for tags in itertools.product((0, 1), repeat=6):
+        path = [0, *tags] + [0] * padding
+        p = np.exp(sum(change[a, b] for a, b in zip(path, path[1:])) + np.dot(tags, weights))
+        total += p
+        for a, b in zip(path, path[1:]):
+            expected[a, b] += p
+    assert np.allclose(got, expected / total)
+
+
+def labelled(spark, texts, toxic):
+    return spark.createDataFrame([(i, v, t) for i, (t, v) in enumerate(zip(texts, toxic))], "id long, toxic int, text string")
+
+
+def test_long_texts_do_not_depend_on_their_neighbours(spark):
+    model = tx.train(labelled(spark, *examples(200, 1)))
     texts = [" ".join(examples(30, 2)[0]), "", *examples(6, 3)[0]]
     together = model.tag(texts)
     assert all(np.allclose(a, model.tag([t])[0]) for a, t in zip(together, texts))
