@@ -9,7 +9,9 @@ template, in the order of the template's words, into the spans that it covers.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +43,23 @@ TEMPLATES = {
     "mit": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
         "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        "released under the mit license",
+        "licensed under the mit license",
     ),
     "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2.0",),
+    "lgpl-notice": (
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    ),
+    "agpl-notice": (
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    ),
+    "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",),
+    "unlicense": (
+        "this is free and unencumbered software released into the public domain",
+        "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary",
+    ),
+    "cc0-1.0": ("to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",),
+    "epl-2.0": ("this program and the accompanying materials are made available under the terms of the eclipse public license 2.0",),
 }
 #: Words a run needs to be chained, words that may lie between two chained runs, and the share of a passage that must be covered.
 MIN_RUN, MAX_GAP, MIN_COVERED = 3, 4, 0.6
@@ -116,7 +133,9 @@ class LicenseScanner:
         self.automaton = SuffixAutomaton(self.passages)
         #: Phrases that end where a state's run ends: (phrase, its number of words).
         whole = {(p, len(self.passages[p]) - 1): p for p in range(self.phrases)}
-        self.closing = [[(whole[e], e[1] + 1) for e in sorted(ends & whole.keys())] for ends in self.automaton.ends]
+        # A state's own run must hold the phrase; a longer phrase can end where a shorter run does.
+        longest = self.automaton.length
+        self.closing = [[(whole[e], e[1] + 1) for e in sorted(ends & whole.keys()) if e[1] < longest[s]] for s, ends in enumerate(self.automaton.ends)]
         self.closing[0] = []  # the empty run
         for state in sorted(range(1, len(self.closing)), key=self.automaton.length.__getitem__):
             # Phrases may also end a run's shorter endings, which occur in more places.
@@ -167,7 +186,13 @@ class LicenseScanner:
             for first, end, _, covered in chains:
                 if covered >= MIN_COVERED * size:
                     spans.append({"label": self.labels[passage], "first_word": first, "last_word": end - 1, "covered": covered / size})
-        return sorted(spans, key=lambda s: (s["first_word"], s["label"], s["last_word"]))
+        # Notices of related licences differ in a word or two: where their spans overlap, the best covered one stays.
+        kept: list[dict] = []
+        for s in sorted(spans, key=lambda s: (-s["covered"], s["first_word"] - s["last_word"], s["first_word"], s["label"])):
+            at = bisect(kept, s["first_word"], key=itemgetter("first_word"))
+            if (not at or kept[at - 1]["last_word"] < s["first_word"]) and (at == len(kept) or s["last_word"] < kept[at]["first_word"]):
+                kept.insert(at, s)
+        return kept
 
 
 def _scan(batches: Iterator[pa.RecordBatch], phrases: Mapping[str, str], templates: Mapping[str, Sequence[str]]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,11 @@ what they suggest is confirmed on the full shingle sets.
 
 Documents with equal sets are one class throughout. Within the buckets, every
 class is first compared with a single pivot, which links most of a large group of
-copies by few comparisons. Only classes that still lie in different components
-are then compared with each other.
+copies by few comparisons. A class that isn't linked with the pivot can still be
+linked with others of its bucket, but then both differ from the pivot in some of the
+same shingles: see :func:`_compared`. Only classes that share such a difference are
+compared with each other, so a group of loosely similar texts doesn't bring forth
+all of its pairs.
 """
 
 from __future__ import annotations
@@ -106,33 +109,74 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["class", "shingles"])
 
 
-def _confirmed(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+def _differences(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``a`` has and ``b`` lacks, and the other way round; both are sorted."""
+    mine = b[np.minimum(np.searchsorted(b, a), len(b) - 1)] != a
+    theirs = a[np.minimum(np.searchsorted(a, b), len(a) - 1)] != b
+    return a[mine], b[theirs]
+
+
+def _compared(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Whether classes ``a`` are linked with ``b``, and where they differ from it.
+
+    Let d(X, Y) be the number of shingles that only one of X and Y has. X and Y are
+    linked when d(X, Y) is at most k * (|X| + |Y|) with k = (100 - p) / (100 + p). Take
+    a pivot P, a class B that isn't linked with it, and a class A that is linked with B.
+    The differences of A and B from P have (d(A, P) + d(B, P) - d(A, B)) / 2 shingles in
+    common, which is more than (d(A, P) + k * (|P| - |A|)) / 2. Of A's differences so
+    many may be left out, less one, and one of the rest is still a difference of B.
+    ``telling`` is the number of those that remain.
+    """
+    p = min_percent
     for batch in batches:
-        keep = []
-        for x, y in zip(batch.column(2), batch.column(3)):
+        linked, differing, telling = [], [], []
+        for many, x, y in zip(*(batch.column(i) for i in (2, 3, 4))):
             a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            if len(a) > len(b):
-                a, b = b, a
-            at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            common = int((b[at] == a).sum())
-            keep.append(100 * common >= min_percent * (len(a) + len(b) - common))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
+            added, removed = _differences(a, b)
+            apart = len(added) + len(removed)
+            linked.append((100 + p) * apart <= (100 - p) * (len(a) + len(b)))
+            shared = ((100 + p) * apart + (100 - p) * (len(b) - len(a))) // (2 * (100 + p)) + 1
+            telling.append(max(0, apart - shared + 1))
+            pivot = np.full(apart, b[0] ^ b[-1], np.uint64)
+            differing.append(_fold([np.concatenate([added, removed]), pivot]).view(np.int64) if many.as_py() else None)
+        columns = [*batch.columns[:2], pa.array(linked), pa.array(telling, pa.int32()), pa.array(differing, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "linked", "telling", "differing"])
 
-def _similar_size(a: str, b: str, min_percent: int):
-    return F.least(a, b) * 100 >= F.greatest(a, b) * min_percent
 
+def compare(docs: DataFrame, classes: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``, ``many``) of classes, compared on their full shingle sets.
 
-def confirm_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of classes whose full shingle sets are similar enough."""
+    Adds whether they are ``linked`` and, where ``many`` is true, how ``a`` differs from ``b``.
+    """
     needed = pairs.select(F.col("a").alias("class")).union(pairs.select(F.col("b").alias("class"))).distinct()
     ids = classes.join(needed, "class", "left_semi").select(F.col("first_id").alias("__id"))
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["__id"]), "left_semi").select("text")
     sets = texts.mapInArrow(_sets, "class binary, shingles binary").dropDuplicates(["class"])
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-    return materialize(both.mapInArrow(lambda b: _confirmed(b, min_percent), "a binary, b binary"), "near-links")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "many", "x", "y")
+    found = "a binary, b binary, linked boolean, telling int, differing array<bigint>"
+    return materialize(both.mapInArrow(lambda b: _compared(b, min_percent), found), "near-compared")
+
+
+def _candidates(compared: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of classes with a common pivot that could be linked although one of them isn't linked with it.
+
+    They have some of the differences that are telling for ``a`` in common, the rarest of
+    all taken first. If neither is linked with the pivot, the rarest one that they have in
+    common is telling for both.
+    """
+    each = compared.where("differing is not null").select("a", "b", "linked", "telling", F.size("differing").alias("n"), F.explode("differing").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    found = F.sort_array(F.collect_list(F.struct("classes", "shingle"))).alias("found")
+    differences = each.join(common, "shingle").groupBy("a", "b", "linked", "telling", "n").agg(found)
+    # Those that no other class has are the rarest and come before.
+    telling = F.col("place") < F.col("telling") - F.col("n") + F.size("found")
+    placed = differences.select("*", F.posexplode("found.shingle").alias("place", "shingle")).select("a", "linked", "shingle", telling.alias("telling"))
+    placed = materialize(placed, "near-differences")
+    one, other = placed.where("telling").alias("one"), placed.where("not linked").alias("other")
+    met = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.a") != F.col("other.a")) & (F.col("one.linked") | F.col("other.telling"))
+    return one.join(other, met).select(F.least("one.a", "other.a").alias("a"), F.greatest("one.a", "other.a").alias("b")).distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -164,20 +208,19 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     degrees = met.groupBy("class").agg(F.sum("members").alias("degree"))
     shared = materialize(met.drop("members").join(degrees, "class"), "near-shared")
     pivots = shared.groupBy("bucket").agg(F.max(F.struct("degree", "class", "n")).alias("pivot"))
-    to_pivot = shared.join(pivots, "bucket").where((F.col("class") != F.col("pivot.class")) & _similar_size("n", "pivot.n", min_percent))
-    best = to_pivot.groupBy(F.col("class").alias("a")).agg(F.max(F.struct("pivot.degree", "pivot.class")).alias("best"))
-    stars = materialize(best.select("a", F.col("best.class").alias("b")), "near-stars")
-    links = confirm_links(rows, classes, stars, min_percent)
-
-    labels = _components(links)
-    known = shared.drop("degree").join(labels, "class", "left")
-    known = known.withColumn("label", F.coalesce("label", "class"))
-    apart = known.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("bucket")
-    open_ = materialize(known.join(apart, "bucket", "left_semi"), "near-open")
-    other = open_.select("bucket", F.col("class").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"))
-    across = open_.withColumnRenamed("class", "a").join(other, "bucket").where((F.col("label") < F.col("other")) & _similar_size("n", "m", min_percent))
-    pairs = materialize(across.select("a", "b").distinct(), "near-pairs")
-    links = links.union(confirm_links(rows, classes, pairs, min_percent))
+    to_pivot = shared.join(pivots, "bucket").where(F.col("class") != F.col("pivot.class"))
+    to_pivot = to_pivot.select(F.col("class").alias("a"), F.col("pivot.class").alias("b")).distinct()
+    many = to_pivot.groupBy("b").agg((F.count(F.lit(1)) > 1).alias("many"))
+    compared = compare(rows, classes, materialize(to_pivot.join(many, "b"), "near-stars"), min_percent)
+    links = compared.where("linked").select("a", "b")
+
+    # Others of a bucket can only be linked if one of them isn't linked with the pivot.
+    met = _candidates(compared)
+    labels = materialize(_components(links), "near-labels")
+    label = lambda c: labels.select(F.col("class").alias(c), F.col("label").alias(f"label_{c}"))
+    known = met.join(label("a"), "a", "left").join(label("b"), "b", "left")
+    apart = known.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b", F.lit(False).alias("many"))
+    links = links.union(compare(rows, classes, materialize(apart, "near-pairs"), min_percent).where("linked").select("a", "b"))
 
     labelled = classes.join(_components(links), "class")
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))

@@ -19,6 +19,9 @@ def test_phrases_against_brute_force(spark, odd_documents):
     rng = random.Random(5)
     vocabulary = "cc by general public license all rights reserved gnu other BY, CC-BY licensed under the sa 4 0".split()
     texts = [" ".join(rng.choice(vocabulary) for _ in range(rng.randrange(400))) for _ in range(60)]
+    own = [p.split() for passages in li.TEMPLATES.values() for p in passages]  # runs of the passages' own words
+    runs = lambda: (w[a : a + rng.randrange(1, 9)] for w in rng.choices(own, k=40) for a in [rng.randrange(len(w))])
+    texts += ["the apache license, the general public license"] + [" ".join(w for run in runs() for w in run) for _ in range(60)]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for docs in (odd_documents, made):
         got = li.scan_licenses(docs).collect()
@@ -49,5 +52,13 @@ def test_passages_with_changed_words():
     assert scan("permission is granted to go")["spans"] == []
 
 
+def test_related_notices():
+    """Every passage is found under its own label alone, also where another differs from it in a word."""
+    scan = li.LicenseScanner(li.PHRASES, li.TEMPLATES).scan
+    for label, passages in li.TEMPLATES.items():
+        for p in passages:
+            assert [(s["label"], s["covered"]) for s in scan(f"Made up. {p.title()}. Made up.")["spans"]] == [(label, 1.0)]
+
+
 def test_no_rows(no_documents):
     assert li.scan_licenses(no_documents).count() == 0
