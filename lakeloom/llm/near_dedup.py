@@ -143,15 +143,20 @@ def _compared(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[p
         yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "linked", "telling", "differing"])
 
 
-def compare(docs: DataFrame, classes: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
+def class_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, shingles``: the full shingle sets of ``classes`` (``class``, ``first_id``), made from their first texts."""
+    ids = classes.select(F.col("first_id").alias("__id"))
+    # The ids grow with the documents, so both are dealt out by id whatever their size.
+    texts = docs.join(ids.hint("merge"), docs["doc_id"].eqNullSafe(ids["__id"]), "left_semi").select("text")
+    sets = texts.mapInArrow(_sets, "class binary, shingles binary")
+    return materialize(sets.join(classes, "class", "left_semi").dropDuplicates(["class"]), "near-sets")
+
+
+def compare(sets: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
     """``pairs`` (``a``, ``b``, ``many``) of classes, compared on their full shingle sets.
 
     Adds whether they are ``linked`` and, where ``many`` is true, how ``a`` differs from ``b``.
     """
-    needed = pairs.select(F.col("a").alias("class")).union(pairs.select(F.col("b").alias("class"))).distinct()
-    ids = classes.join(needed, "class", "left_semi").select(F.col("first_id").alias("__id"))
-    texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["__id"]), "left_semi").select("text")
-    sets = texts.mapInArrow(_sets, "class binary, shingles binary").dropDuplicates(["class"])
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "many", "x", "y")
@@ -211,16 +216,19 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     to_pivot = shared.join(pivots, "bucket").where(F.col("class") != F.col("pivot.class"))
     to_pivot = to_pivot.select(F.col("class").alias("a"), F.col("pivot.class").alias("b")).distinct()
     many = to_pivot.groupBy("b").agg((F.count(F.lit(1)) > 1).alias("many"))
-    compared = compare(rows, classes, materialize(to_pivot.join(many, "b"), "near-stars"), min_percent)
+    stars = materialize(to_pivot.join(many, "b"), "near-stars")
+    met = stars.select(F.col("a").alias("class")).union(stars.select(F.col("b").alias("class"))).distinct()
+    sets = class_sets(rows, classes.join(met, "class", "left_semi"))
+    compared = compare(sets, stars, min_percent)
     links = compared.where("linked").select("a", "b")
 
     # Others of a bucket can only be linked if one of them isn't linked with the pivot.
-    met = _candidates(compared)
+    possible = _candidates(compared)
     labels = materialize(_components(links), "near-labels")
     label = lambda c: labels.select(F.col("class").alias(c), F.col("label").alias(f"label_{c}"))
-    known = met.join(label("a"), "a", "left").join(label("b"), "b", "left")
+    known = possible.join(label("a"), "a", "left").join(label("b"), "b", "left")
     apart = known.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b", F.lit(False).alias("many"))
-    links = links.union(compare(rows, classes, materialize(apart, "near-pairs"), min_percent).where("linked").select("a", "b"))
+    links = links.union(compare(sets, materialize(apart, "near-pairs"), min_percent).where("linked").select("a", "b"))
 
     labelled = classes.join(_components(links), "class")
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))

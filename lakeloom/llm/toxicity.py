@@ -19,7 +19,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -217,19 +216,19 @@ def _slices(found: Iterator[re.Match], size: int) -> Iterator[list[str]]:
         yield part
 
 
-def _slopes(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    """How the likelihood of this task's tags changes with the model's weights."""
+def _slopes(batches: Iterable[pa.RecordBatch], mark_weights: np.ndarray, change: np.ndarray, start: float) -> Iterator[pa.RecordBatch]:
+    """How the likelihood of this task's tags changes with the weights."""
     slopes, bias, pairs = np.zeros(BUCKETS), 0.0, np.zeros((2, 2))
     for batch in batches:
         for row in zip(*batch.columns):
             here, words, tags, ends = (np.frombuffer(v.as_buffer(), t) for v, t in zip(row, (np.int32, np.int32, bool, np.int64)))
-            weights = model.marks[here][words].reshape(len(tags), -1)
-            matrix, at = segments(model.bias + weights.sum(axis=1), ends)
+            weights = mark_weights[here][words].reshape(len(tags), -1)
+            matrix, at = segments(start + weights.sum(axis=1), ends)
             true = np.zeros(matrix.size, np.int64)
             true[at] = tags
             before = np.pad(true.reshape(matrix.shape), ((0, 0), (1, 0)))[:, :-1].ravel()
             expected = np.zeros((2, 2))
-            error = tags - marginals(matrix, np.ones(len(matrix), bool), model.change, expected).ravel()[at]
+            error = tags - marginals(matrix, np.ones(len(matrix), bool), change, expected).ravel()[at]
             pairs += np.bincount(2 * before + true, minlength=4).reshape(2, 2) - expected
             bias += error.sum()
             slopes[here] += np.bincount(words, np.repeat(error, weights.shape[1]), len(here))
@@ -241,20 +240,24 @@ def _slopes(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator
 
 def _fit_tags(words: DataFrame) -> ToxicityModel:
     """Gradient ascent on the likelihood of the tags, with a step of its own for every weight."""
+    context = words.sparkSession.sparkContext
     model = ToxicityModel(np.zeros(BUCKETS), np.zeros((2, 2)), -4.0)
     squares, bias_square, pair_squares = np.full(BUCKETS, 1e-2), 1e-2, np.full((2, 2), 1e-2)
     for _ in range(EPOCHS):
+        shared = context.broadcast((model.marks.astype(np.float32), model.change, model.bias))
         slope, bias, pairs = -0.05 * model.marks, 0.0, np.zeros((2, 2))
-        for part in words.mapInArrow(partial(_slopes, model=model), _SLOPES).collect():
+        for part in words.mapInArrow(lambda batches: _slopes(batches, *shared.value), _SLOPES).collect():
             slope[np.frombuffer(part.at, np.int32)] += np.frombuffer(part.slopes)
             bias += part.bias
             pairs += np.reshape(part.pairs, (2, 2))
+        shared.destroy()  # with its copies on the executors
         squares += slope**2
         bias_square += bias**2
         pair_squares += pairs**2
         model.marks += STEP * slope / np.sqrt(squares)
         model.bias += STEP * bias / np.sqrt(bias_square)
         model.change += STEP * pairs / np.sqrt(pair_squares)
+    model.marks = model.marks.astype(np.float32)
     return model
 
 
