@@ -130,15 +130,15 @@ def _compared(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[p
     p = min_percent
     for batch in batches:
         linked, differing, telling = [], [], []
-        for many, x, y in zip(*(batch.column(i) for i in (2, 3, 4))):
+        for pivot, many, x, y in zip(*batch.columns[1:]):
             a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             added, removed = _differences(a, b)
             apart = len(added) + len(removed)
             linked.append((100 + p) * apart <= (100 - p) * (len(a) + len(b)))
             shared = ((100 + p) * apart + (100 - p) * (len(b) - len(a))) // (2 * (100 + p)) + 1
             telling.append(max(0, apart - shared + 1))
-            pivot = np.full(apart, b[0] ^ b[-1], np.uint64)
-            differing.append(_fold([np.concatenate([added, removed]), pivot]).view(np.int64) if many.as_py() else None)
+            own = np.full(apart, np.frombuffer(pivot.as_buffer(), np.uint64, 1)[0])  # each pivot has differences of its own
+            differing.append(_fold([np.concatenate([added, removed]), own]).view(np.int64) if many.as_py() else None)
         columns = [*batch.columns[:2], pa.array(linked), pa.array(telling, pa.int32()), pa.array(differing, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "linked", "telling", "differing"])
 
@@ -172,15 +172,17 @@ def _candidates(compared: DataFrame) -> DataFrame:
     common is telling for both.
     """
     each = compared.where("differing is not null").select("a", "b", "linked", "telling", F.size("differing").alias("n"), F.explode("differing").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    found = F.sort_array(F.collect_list(F.struct("classes", "shingle"))).alias("found")
+    # A changed word makes several shingles that the same classes have: they count as one, known by who has them.
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("classes"), F.bit_xor(F.xxhash64("a")).alias("holders")).where("classes > 1")
+    found = F.sort_array(F.collect_list(F.struct("classes", "holders"))).alias("found")
     differences = each.join(common, "shingle").groupBy("a", "b", "linked", "telling", "n").agg(found)
-    # Those that no other class has are the rarest and come before.
-    telling = F.col("place") < F.col("telling") - F.col("n") + F.size("found")
-    placed = differences.select("*", F.posexplode("found.shingle").alias("place", "shingle")).select("a", "linked", "shingle", telling.alias("telling"))
+    # Differences that no other class has are the rarest and come before.
+    rarest = F.slice("found", F.lit(1), F.greatest(F.lit(0), F.col("telling") - F.col("n") + F.size("found")))
+    placed = differences.select("a", "linked", rarest.alias("rarest"), F.explode(F.array_distinct("found")).alias("shared"))
+    placed = placed.select("a", "linked", F.array_contains("rarest", F.col("shared")).alias("telling"), "shared.holders")
     placed = materialize(placed, "near-differences")
     one, other = placed.where("telling").alias("one"), placed.where("not linked").alias("other")
-    met = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.a") != F.col("other.a")) & (F.col("one.linked") | F.col("other.telling"))
+    met = (F.col("one.holders") == F.col("other.holders")) & (F.col("one.a") != F.col("other.a")) & (F.col("one.linked") | F.col("other.telling"))
     return one.join(other, met).select(F.least("one.a", "other.a").alias("a"), F.greatest("one.a", "other.a").alias("b")).distinct()
 
 
