@@ -20,6 +20,23 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def guarded(json: Column | str) -> tuple[Column, Column]:
+    """JSON text as member ``value`` of an object, and what its last member ``end`` must be.
+
+    Parsers ignore what follows a first value. Text with anything after its value closes
+    the object early or breaks it, and then ``end``, a hash of the text, is missing.
+    """
+    mark = F.xxhash64(_c(json)).cast("string")
+    return F.concat(F.lit('{"value":'), _c(json), F.lit(',"end":"'), mark, F.lit('"}')), mark
+
+
+def strict_json(json: Column | str) -> Column:
+    """JSON text as a VARIANT; NULL unless the whole text is one value."""
+    whole, mark = guarded(json)
+    parsed = F.try_parse_json(whole)
+    return F.when(F.try_variant_get(parsed, "$.end", "string") == mark, F.try_variant_get(parsed, "$.value", "variant"))
+
+
 def kind(v: Column | str) -> Column:
     """One-character kind of a variant value (see the module notes); NULL for SQL NULL."""
     return F.substring(F.to_json(_c(v)), 1, 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.text import ISO_DATE, date_or_null
+from lakeloom.functions.text import ISO_DATE, date_or_null, decimal_or_null
 
 # Plain decimal text: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -26,6 +26,12 @@ def exact_amount(col: Column | str) -> Column:
     return F.when(c.rlike(_DECIMAL_TEXT), F.trim(c).try_cast(EXACT))
 
 
+def total_amount() -> Column:
+    """Sum of ``amount``: exact for all that ``exact`` holds, plus those few that are too large for it."""
+    large = F.sum(F.when(F.col("exact").isNull(), F.col("amount")))
+    return F.coalesce(F.sum("exact").cast("double") + large, F.sum("exact").cast("double"), large)
+
+
 def periods(exports: DataFrame) -> DataFrame:
     """One row per billing period of every export, with its position and parsed dates."""
     exploded = exports.select(
@@ -50,6 +56,7 @@ def explode_groups(period_rows: DataFrame) -> DataFrame:
         F.col("group_index").cast("int").alias("group_index"),
         F.try_element_at(F.col("g.Keys"), F.lit(1)).alias("service"),
         exact_amount(F.col("g.Metrics.BlendedCost.Amount")).alias("exact"),
+        decimal_or_null(F.col("g.Metrics.BlendedCost.Amount")).alias("amount"),
         F.col("g.Metrics.BlendedCost.Unit").alias("unit"),
     )
 
@@ -59,7 +66,7 @@ def line_items(exports: DataFrame) -> DataFrame:
     rows = explode_groups(periods(exports))
     return rows.select(
         "export_id", "period_index", "group_index", "account_id", "as_of", "period_start", "period_end",
-        "estimated", "service", F.col("exact").cast("double").alias("amount"), "unit",
+        "estimated", "service", "amount", "unit",
     )
 
 
@@ -76,9 +83,9 @@ def service_costs(exports: DataFrame) -> DataFrame:
     recent = periods(latest_exports(exports)).where(
         F.col("period_start") >= F.date_sub("as_of", WINDOW_DAYS)
     )
-    groups = explode_groups(recent).where(F.col("service").isNotNull() & F.col("exact").isNotNull())
+    groups = explode_groups(recent).where(F.col("service").isNotNull() & F.col("amount").isNotNull())
     return groups.groupBy("account_id", "as_of", "service").agg(
-        F.sum("exact").cast("double").alias("amount")
+        total_amount().alias("amount")
     )
 
 
@@ -88,9 +95,9 @@ def service_trend(exports: DataFrame) -> DataFrame:
     keys = ["account_id", "period_start", "period_end"]
     newest = spans.groupBy(*keys).agg(F.max(F.struct("exported_at", "export_id"))["export_id"].alias("export_id"))
     chosen = spans.join(newest, [*keys, "export_id"], "left_semi")
-    groups = explode_groups(chosen).where(F.col("service").isNotNull() & F.col("exact").isNotNull())
+    groups = explode_groups(chosen).where(F.col("service").isNotNull() & F.col("amount").isNotNull())
     return groups.groupBy("service", "period_start", "period_end").agg(
-        F.sum("exact").cast("double").alias("amount"),
+        total_amount().alias("amount"),
         F.count_distinct("account_id").cast("bigint").alias("accounts"),
         F.bool_or(F.coalesce("estimated", F.lit(False))).alias("estimated"),
     )

@@ -168,9 +168,11 @@ def aws_resources(
     )
     if buckets_once:
         buckets = shaped.where(F.col("resource_type") == GLOBAL_TYPE)
-        first = buckets.groupBy("scan_id", "project", "rid").agg(F.min("scan_ordinal").alias("scan_ordinal"))
+        first = buckets.groupBy("scan_id", "project", "rid").agg(
+            F.min(F.struct("scan_ordinal", "item_index")).alias("first")
+        ).select("scan_id", "project", "rid", "first.*")
         once = shaped.where(F.col("resource_type") != GLOBAL_TYPE).unionByName(
-            buckets.join(first, ["scan_id", "project", "rid", "scan_ordinal"], "left_semi")
+            buckets.join(first, ["scan_id", "project", "rid", "scan_ordinal", "item_index"], "left_semi")
         )
     else:
         once = shaped
@@ -297,6 +299,49 @@ def _cost() -> Column:
     return F.sum(F.coalesce("monthly_cost", F.lit(0.0))).alias("cost")
 
 
+#: Costs are summed as decimals, so that amounts that cancel give exactly 0.
+EXACT_COST = "decimal(38,12)"
+
+
+def cost_changes(resources: DataFrame, scan_rows: DataFrame) -> DataFrame:
+    """Each project's cost against the scan before, split into resources added, removed and repriced.
+
+    Scans follow each other by first listing, then id. A resource is a (provider,
+    project, resource_id); its rows in a scan are summed first. Every such sum then
+    counts once as the current and once as the previous cost, so nothing is joined
+    with itself.
+    """
+    order = Window.orderBy("first_at", "scan_id")  # one row per scan
+    scans_ = scan_rows.select("scan_id", F.lead("scan_id").over(order).alias("next"), F.lag("scan_id").over(order).isNotNull().alias("compared"))
+    key = ["provider", "project", "resource_id"]
+    costs = resources.groupBy("scan_id", *key).agg(F.sum(F.coalesce("monthly_cost", F.lit(0.0)).cast(EXACT_COST)).alias("cost"))
+    none = F.lit(None).cast("decimal(38,12)")
+    sides = F.array(
+        F.struct(F.when(F.col("compared"), F.col("scan_id")).alias("scan"), F.col("cost").alias("current"), none.alias("previous")),
+        F.struct(F.col("next").alias("scan"), none.alias("current"), F.col("cost").alias("previous")),
+    )
+    both = costs.withColumn("cost", F.col("cost").cast(EXACT_COST)).join(scans_, "scan_id").select(*key, F.explode(sides).alias("side"))
+    per_resource = both.where("side.scan is not null").groupBy(F.col("side.scan").alias("scan_id"), *key).agg(
+        F.max("side.current").alias("current"), F.max("side.previous").alias("previous")
+    )
+    now, before = F.col("current"), F.col("previous")
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(name)
+    return per_resource.groupBy("scan_id", "provider", "project").agg(
+        total(before, "previous_cost"),
+        total(F.when(before.isNull(), now), "added_cost"),
+        total(F.when(now.isNull(), before), "removed_cost"),
+        total(now - before, "repriced_cost"),
+        total(now, "current_cost"),
+    )
+
+
+def allocated_by_tag_group(aws_allocated: DataFrame) -> DataFrame:
+    """Billed cost of the resources that got a share of a bill, per tag set within a project."""
+    return aws_allocated.where("allocated").groupBy("scan_id", "org", "project", tag_text(F.col("tags")).alias("tag_group")).agg(
+        F.count(F.lit(1)).alias("resources"), F.sum(F.col("monthly_cost").cast(EXACT_COST)).cast("double").alias("billed_cost")
+    )
+
+
 def project_totals(resources: DataFrame) -> DataFrame:
     return resources.groupBy("scan_id", "provider", "org", "project").agg(
         F.count(F.lit(1)).alias("resources"), _cost()

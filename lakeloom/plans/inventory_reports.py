@@ -102,6 +102,15 @@ def project_totals(spark: SparkSession, folder: str) -> DataFrame:
     return inv.project_totals(_audit(spark, folder).resources)
 
 
+def cost_change_by_project(spark: SparkSession, folder: str) -> DataFrame:
+    a = _audit(spark, folder)
+    return inv.cost_changes(a.resources, a.scans)
+
+
+def allocated_cost_by_tag_group(spark: SparkSession, folder: str) -> DataFrame:
+    return inv.allocated_by_tag_group(_audit(spark, folder).aws_allocated)
+
+
 def tag_group_totals(spark: SparkSession, folder: str) -> DataFrame:
     return inv.tag_group_totals(_audit(spark, folder).resources)
 

@@ -116,7 +116,13 @@ def respiratory_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def respiratory_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Statewide totals per season, week and virus over age bands (subtotal rows left out)."""
-    s = _silver(spark, folder).where(
+    summary = weekly_summary(_silver(spark, folder))
+    return Warehouse(spark, scratch_dir(spark, "respiratory-summary")).write("gold.respiratory_weekly_summary", summary)
+
+
+def weekly_summary(silver_df: DataFrame) -> DataFrame:
+    """The summary's rows from respiratory silver."""
+    s = silver_df.where(
         F.col("season").isNotNull() & F.col("week_ending").isNotNull() & ~F.col("age_group").eqNullSafe(SUBTOTAL)
     )
     long = _per_virus(
@@ -127,12 +133,11 @@ def respiratory_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     agg = long.groupBy("season", "week_ending", "virus").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("positives", "tests", "admissions", "deaths")]
     )
-    summary = agg.select(
+    return agg.select(
         "season", "week_ending", "virus", "positives", "tests", "admissions", "deaths",
         F.when(F.col("tests") != 0, F.col("positives") / F.col("tests")).cast("double").alias("positivity"),
         F.when(F.col("admissions") != 0, F.col("deaths") / F.col("admissions")).cast("double").alias("severity"),
     )
-    return Warehouse(spark, scratch_dir(spark, "respiratory-summary")).write("gold.respiratory_weekly_summary", summary)
 
 
 def _weekly_admissions(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:

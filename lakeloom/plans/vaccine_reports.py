@@ -53,7 +53,8 @@ def vaccine_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def vaccine_silver(spark: SparkSession, folder: str) -> DataFrame:
     landed, _ = _inputs(spark, folder)
     wh = Warehouse(spark, scratch_dir(spark, "vaccine-silver"))
-    return wh.write("silver.vaccines", vx.silver(vx.bronze_rows(landed)))
+    # Of equally late rows the greatest stays, compared from the feed's own row number on, which bronze lacks.
+    return wh.write("silver.vaccines", vx.silver(landed))
 
 
 def vaccine_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +92,12 @@ def monthly_county_doses(spark: SparkSession, folder: str) -> DataFrame:
 
 def vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Latest cumulative counts per county and per-capita coverage rates."""
-    rows = _fact_with_dims(_star(spark, folder))
+    coverage = latest_coverage(_fact_with_dims(_star(spark, folder)))
+    return Warehouse(spark, scratch_dir(spark, "vaccine-coverage")).write("gold.vaccination_coverage", coverage)
+
+
+def latest_coverage(rows: DataFrame) -> DataFrame:
+    """Latest cumulative counts per county and their rates, from fact rows with their dimensions."""
     cum = ["cumulative_total_doses", "cumulative_at_least_one_dose", "cumulative_fully_vaccinated", "cumulative_up_to_date_count"]
     latest = rows.groupBy("county_name").agg(
         F.max_by(F.struct("full_date", "population", *cum), F.col("full_date")).alias("l")
@@ -101,7 +107,7 @@ def vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
     def rate(c: str):
         return F.when(pop > 0, F.col(f"l.{c}") / pop).cast("double")
 
-    coverage = latest.select(
+    return latest.select(
         "county_name",
         F.col("l.full_date").alias("latest_date"),
         pop.alias("population"),
@@ -111,17 +117,22 @@ def vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
         rate("cumulative_up_to_date_count").alias("up_to_date_rate"),
         rate("cumulative_total_doses").alias("doses_per_capita"),
     )
-    return Warehouse(spark, scratch_dir(spark, "vaccine-coverage")).write("gold.vaccination_coverage", coverage)
 
 
 def vaccination_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Statewide doses per day with trailing 7/14/30 calendar-day averages over days present.
+    """Statewide doses per day with trailing 7/14/30 calendar-day averages over days present."""
+    star = _star(spark, folder)
+    trends = daily_trends(star.fact.join(star.dim_date, "date_key"))
+    return Warehouse(spark, scratch_dir(spark, "vaccine-trends")).write("gold.vaccination_trends", trends)
+
+
+def daily_trends(dated: DataFrame) -> DataFrame:
+    """Doses per day and their trailing averages, from fact rows with their ``full_date``.
 
     The per-day totals have at most one row per calendar day, so the ordered
     range window over them is small whatever the size of the fact.
     """
-    star = _star(spark, folder)
-    daily = star.fact.join(star.dim_date, "date_key").groupBy("full_date").agg(
+    daily = dated.groupBy("full_date").agg(
         F.sum("total_doses").cast("bigint").alias("total_doses")
     )
     day = F.unix_date("full_date")
@@ -129,10 +140,9 @@ def vaccination_trends(spark: SparkSession, folder: str) -> DataFrame:
     def avg(n: int):
         return F.avg("total_doses").over(Window.orderBy(day).rangeBetween(-(n - 1), 0))
 
-    trends = daily.select(
+    return daily.select(
         "full_date", "total_doses", avg(7).alias("avg_7d"), avg(14).alias("avg_14d"), avg(30).alias("avg_30d")
     )
-    return Warehouse(spark, scratch_dir(spark, "vaccine-trends")).write("gold.vaccination_trends", trends)
 
 
 def top_counties_by_doses(spark: SparkSession, folder: str) -> DataFrame:

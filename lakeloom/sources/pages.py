@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from lakeloom.functions.json_values import guarded
+
 RECORDS = ArrayType(MapType(StringType(), StringType()))
 
 
@@ -32,14 +34,14 @@ class PageFeed:
     def records(self, body):
         """Column: the page's records as ``array<map<string,string>>`` (NULL when unreadable).
 
-        ``from_json`` ignores what follows the first value. Read as the only element
-        of an array, a body with anything after its value is unreadable, as it should be.
+        A body with anything after its value is unreadable.
         """
         page = RECORDS
         if self.enveloped:
             page = StructType([StructField("result", StructType([StructField("records", RECORDS)]))])
-        values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(page), {"allowSingleQuotes": "false"})
-        value = F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+        text, mark = guarded(body)
+        whole = F.from_json(text, StructType([StructField("value", page), StructField("end", StringType())]), {"allowSingleQuotes": "false"})
+        value = F.when(whole.getField("end") == mark, whole.getField("value"))
         return value.getField("result").getField("records") if self.enveloped else value
 
 

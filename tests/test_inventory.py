@@ -34,7 +34,7 @@ def model_items(listings):
         except (TypeError, ValueError):
             continue
         if isinstance(doc, dict):
-            arr = next((doc[k] for k in ("items", "datasets") if isinstance(doc.get(k), list)), None)
+            arr = next((doc[k] for k in ("datasets", "items") if isinstance(doc.get(k), list)), None)
             elems = arr if arr is not None else ([] if "error" in doc else [doc])
         elif isinstance(doc, list):
             elems = doc
