@@ -91,15 +91,15 @@ def label(rate: Column, low_cut: Column, high_cut: Column) -> Column:
     return F.when(rate < low_cut, "Low").when(rate < high_cut, "Moderate").otherwise("High")
 
 
-# Weeks of history the trend is fitted on, and weeks forecast ahead.
-TREND_WEEKS = 8
+# Weeks forecast ahead, and weeks of a season (the last one takes the year's remaining days).
 HORIZON_WEEKS = 4
+SEASON_WEEKS = 52
 
 
 def weekly_admissions(silver_df: DataFrame) -> DataFrame:
     """Admissions per (region, virus, week) over all age bands (the subtotal rows excluded)."""
     bands = silver_df.where(
-        F.col("week_ending").isNotNull() & F.col("rpho_region").isNotNull() & (F.col("age_group") != "All Ages")
+        F.col("week_ending").isNotNull() & F.col("rpho_region").isNotNull() & ~F.col("age_group").eqNullSafe("All Ages")
     )
     per_virus = bands.select(
         "rpho_region", "week_ending",
@@ -108,28 +108,32 @@ def weekly_admissions(silver_df: DataFrame) -> DataFrame:
     return per_virus.groupBy("rpho_region", "virus", "week_ending").agg(F.sum("adm").cast("bigint").alias("admissions"))
 
 
-def forecast(weekly: DataFrame, weeks: int = TREND_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
-    """Admissions for the ``horizon`` weeks after each series' last week.
+def season_week(day: Column | str) -> Column:
+    """Week of the year from 0 to 51, counted from January 1."""
+    return F.least(F.floor((F.dayofyear(day) - 1) / 7), F.lit(SEASON_WEEKS - 1)).cast("int")
 
-    Per (region, virus) a least-squares line is fitted to the last ``weeks``
-    weekly totals (``regr_slope`` / ``regr_intercept``, x = weeks since the last
-    week) and extended; forecasts are never negative. A series with a single
-    week stays flat.
+
+def forecast(weekly: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
+    """Admissions for the ``horizon`` weeks after each series' last week, from its whole history.
+
+    Respiratory viruses return every year at about the same time. A week is expected to
+    be like the average of its statewide total in all years, taken together with the week
+    before and after, times the region's share of the virus's admissions. Where no year
+    has the week yet, the region's own average stands in.
     """
-    last = weekly.groupBy("rpho_region", "virus").agg(F.max("week_ending").alias("last_week"))
-    x = (F.datediff("week_ending", "last_week") / 7).cast("double")
-    recent = weekly.join(last, ["rpho_region", "virus"]).where(x > -weeks).withColumn("x", x)
-    fit = recent.groupBy("rpho_region", "virus", "last_week").agg(
-        F.coalesce(F.regr_slope("admissions", "x"), F.lit(0.0)).alias("slope"),
-        F.coalesce(F.regr_intercept("admissions", "x"), F.avg("admissions")).alias("intercept"),
-        F.count(F.lit(1)).alias("weeks_used"),
+    totals = weekly.groupBy("virus", "week_ending").agg(F.sum("admissions").alias("total"))
+    around = F.explode(F.array(*[F.pmod(season_week("week_ending") + d, F.lit(SEASON_WEEKS)) for d in (-1, 0, 1)])).alias("season_week")
+    seasons = totals.select("virus", "total", around).groupBy("virus", "season_week").agg(F.avg("total").alias("expected"))
+    sums = weekly.groupBy("virus").agg(F.sum("admissions").alias("all_admissions"))
+    series = weekly.groupBy("rpho_region", "virus").agg(
+        F.max("week_ending").alias("last_week"), F.sum("admissions").alias("own"), F.avg("admissions").alias("average"), F.count(F.lit(1)).alias("weeks_used")
     )
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead"))
-    return ahead.select(
-        "rpho_region", "virus",
-        F.date_add("last_week", F.col("weeks_ahead") * 7).alias("week_ending"),
-        F.col("weeks_ahead").cast("int").alias("weeks_ahead"),
-        F.greatest(F.col("intercept") + F.col("slope") * F.col("weeks_ahead"), F.lit(0.0)).alias("forecast_admissions"),
+    ahead = series.join(sums, "virus").select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead"))
+    dated = ahead.withColumn("week_ending", F.date_add("last_week", F.col("weeks_ahead") * 7)).withColumn("season_week", season_week("week_ending"))
+    share = F.when(F.col("all_admissions") > 0, F.col("own") / F.col("all_admissions")).otherwise(0.0)
+    return dated.join(seasons, ["virus", "season_week"], "left").select(
+        "rpho_region", "virus", "week_ending", F.col("weeks_ahead").cast("int").alias("weeks_ahead"),
+        F.coalesce(F.col("expected") * share, "average").alias("forecast_admissions"),
         F.col("weeks_used").cast("int").alias("weeks_used"),
     )
 

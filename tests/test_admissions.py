@@ -1,8 +1,8 @@
-"""Admission models against brute force: every cut pair, and numpy's least-squares line."""
+"""Admission models: cut points against brute force over every pair, forecasts against seasons and held-out weeks."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import datetime as dt
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,36 +48,32 @@ def test_level_cuts_recover_planted_thresholds(spark):
         assert (r["low_cut"], r["high_cut"], r["correct"], r["training_rows"]) == (2.5, 7.0, 8, 9)
 
 
-def test_forecast_is_the_least_squares_trend(spark, sf001):
-    weekly = am.weekly_admissions(_silver(spark, sf001)).cache()
-    got = {(r["rpho_region"], r["virus"], r["weeks_ahead"]): r["forecast_admissions"] for r in am.forecast(weekly).collect()}
-    series = defaultdict(list)
-    for r in weekly.collect():
-        series[(r["rpho_region"], r["virus"])].append((r["week_ending"], r["admissions"]))
-    assert {k[:2] for k in got} == set(series)
-    for key, pts in series.items():
-        last = max(d for d, _ in pts)
-        recent = [((d - last).days / 7, a) for d, a in pts if (d - last).days / 7 > -am.TREND_WEEKS]
-        xs, ys = np.array([p[0] for p in recent]), np.array([p[1] for p in recent], dtype=float)
-        slope, icept = np.polyfit(xs, ys, 1) if len(set(xs)) > 1 else (0.0, ys.mean())
-        for h in range(1, am.HORIZON_WEEKS + 1):
-            assert abs(got[key + (h,)] - max(icept + slope * h, 0.0)) < 1e-6
+def test_forecast_follows_the_season(spark):
+    """Two made-up years with a peak in the same weeks; one region has three times the other's admissions."""
+    start = dt.date(2022, 1, 1)
+    peak = lambda i: 40 if i % 52 in (10, 11, 12) else 4
+    rows = [(r, "flu", start + dt.timedelta(7 * i), n * peak(i)) for r, n in (("N", 1), ("S", 3)) for i in range(52 + 9)]
+    rows.append(("N", "rsv", start, 6))
+    weekly = spark.createDataFrame(rows, "rpho_region string, virus string, week_ending date, admissions long")
+    got = {(r.rpho_region, r.virus, r.weeks_ahead): r.forecast_admissions for r in am.forecast(weekly).collect()}
+    # Statewide 16 outside and 160 inside the peak; each week is averaged with its neighbours.
+    expected = [(16 * 2 + 16 * 2 + 160) / 5, (16 + 160 + 160) / 3, 160, (160 + 160 + 16) / 3]
+    assert [round(got["S", "flu", h], 6) for h in (1, 2, 3, 4)] == [round(0.75 * e, 6) for e in expected]
+    assert [round(got["N", "flu", h], 6) for h in (1, 2, 3, 4)] == [round(0.25 * e, 6) for e in expected]
+    assert [got["N", "rsv", h] for h in (1, 2, 3, 4)] == [6.0] * 4
 
 
-def test_forecast_holds_out_recent_weeks(spark, sf001):
-    """Fitted without the last four weeks, the trend is closer to them than the series mean on average."""
-    weekly = am.weekly_admissions(_silver(spark, sf001)).cache()
-    cut = weekly.groupBy("rpho_region", "virus").agg(F.max("week_ending").alias("m"))
-    history = weekly.join(cut, ["rpho_region", "virus"]).where(F.col("week_ending") <= F.date_sub("m", 28)).drop("m")
-    truth = {(r["rpho_region"], r["virus"], r["week_ending"]): r["admissions"] for r in weekly.collect()}
-    preds = am.forecast(history).collect()
-    means = {(r["rpho_region"], r["virus"]): r["a"] for r in history.groupBy("rpho_region", "virus").agg(F.avg("admissions").alias("a")).collect()}
-    err_model = err_mean = 0.0
-    n = 0
-    for p in preds:
-        k = (p["rpho_region"], p["virus"], p["week_ending"])
-        if k in truth:
-            err_model += abs(p["forecast_admissions"] - truth[k])
-            err_mean += abs(means[k[:2]] - truth[k])
-            n += 1
-    assert n > 0 and err_model <= err_mean * 1.5
+def test_forecast_beats_last_value_and_mean(spark, data_root):
+    """On weeks held out in three seasons of the last year, the forecast is closer than either."""
+    weekly = am.weekly_admissions(_silver(spark, f"{data_root}/sf0.1")).cache()
+    truth = {(r.rpho_region, r.virus, r.week_ending): r.admissions for r in weekly.collect()}
+    end = max(day for _, _, day in truth)
+    errors = {"forecast": 0.0, "last": 0.0, "mean": 0.0}
+    for weeks in (4, 16, 28):
+        cut = end - dt.timedelta(7 * weeks)
+        for r in am.forecast(weekly.where(F.col("week_ending") <= F.lit(cut))).collect():
+            series = {day: a for (region, virus, day), a in truth.items() if (region, virus) == (r.rpho_region, r.virus) and day <= cut}
+            actual = truth.get((r.rpho_region, r.virus, r.week_ending), 0)
+            for name, value in (("forecast", r.forecast_admissions), ("last", series[max(series)]), ("mean", sum(series.values()) / len(series))):
+                errors[name] += abs(value - actual)
+    assert errors["forecast"] < min(errors["last"], errors["mean"])

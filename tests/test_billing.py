@@ -35,3 +35,15 @@ def _same(a, b):
 def test_matches_reference_sql(spark, sf001, query, sql):
     got = [tuple(r) for r in query(spark, sf001).collect()]
     _same(got, _duck(sf001, sql))
+
+
+def test_amounts_beyond_exact_decimals_count(spark):
+    """Made-up bills: one amount is too large for the exact type, small ones still add up exactly."""
+    groups = ", ".join(
+        f"named_struct('Keys', array('{s}'), 'Metrics', named_struct('BlendedCost', named_struct('Amount', '{a}', 'Unit', 'USD')))"
+        for s, a in [("big", "1e20"), ("big", "5"), ("small", "0.1"), ("small", "0.2"), ("none", "x")]
+    )
+    period = f"named_struct('TimePeriod', named_struct('Start', '2024-01-01', 'End', '2024-02-01'), 'Groups', array({groups}), 'Estimated', false)"
+    exports = spark.sql(f"select 1L export_id, 'a' account_id, timestamp'2024-01-10' exported_at, date'2024-01-10' as_of, array({period}) results")
+    assert {r.service: r.amount for r in bl.service_costs(exports).collect()} == {"big": 1e20 + 5, "small": 0.3}
+    assert [r.amount for r in bl.line_items(exports).orderBy("group_index").collect()] == [1e20, 5.0, 0.1, 0.2, None]

@@ -74,3 +74,18 @@ def test_county_merge_updates_only_changed_populations(spark):
     merged = {r["county_name"]: (r["county_key"], r["population"]) for r in vx.merge_counties(wh, silver, population).collect()}
     assert merged.pop("New")[1] == 40
     assert merged == {"Changed": (1, 11), "Unknown": (2, None), "Gone": (3, 30)}
+
+
+def test_text_after_a_value_is_not_json(spark):
+    """Also where it closes the brackets or braces that a parser may have put around the value."""
+    bodies = ['[{"a":"x"}]] tail', '[{"a":"x"}]} tail', '[{"a":"x"}],"end":"1"} tail', ' [{"a":"x"}] ']
+    rows = sequence_check(_pages(spark, bodies), PageFeed("pages", 10, False, ["a"])).orderBy("batch_id").collect()
+    assert [(r["records"], r["complete"]) for r in rows] == [(0, False)] * 3 + [(1, True)]
+
+
+def test_listing_envelopes(spark):
+    payloads = ['{"items":[{"n":1}],"datasets":[{"n":2},{"n":3}]}', '{"name":"a"}] xyz', '{"name":"a"}} xyz', '{"items":{"n":1}}', '{"datasets":"x","items":["y"]}']
+    values = [(i, "s", None, "gcp", None, "p", None, "GCS Bucket", True, p) for i, p in enumerate(payloads)]
+    schema = "scan_ordinal long, scan_id string, scanned_at timestamp, provider string, org string, project string, region string, resource_type string, has_billing boolean, payload string"
+    items = listing_items(spark.createDataFrame(values, schema)).selectExpr("scan_ordinal", "item_index", "to_json(item_v)").collect()
+    assert sorted(map(tuple, items)) == [(0, 0, '{"n":2}'), (0, 1, '{"n":3}'), (3, 0, '{"items":{"n":1}}'), (4, 0, '"y"')]
