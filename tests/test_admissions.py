@@ -56,8 +56,8 @@ def test_forecast_follows_the_season(spark):
     rows.append(("N", "rsv", start, 6))
     weekly = spark.createDataFrame(rows, "rpho_region string, virus string, week_ending date, admissions long")
     got = {(r.rpho_region, r.virus, r.weeks_ahead): r.forecast_admissions for r in am.forecast(weekly).collect()}
-    # Statewide 16 outside and 160 inside the peak; each week is averaged with its neighbours.
-    expected = [(16 * 2 + 16 * 2 + 160) / 5, (16 + 160 + 160) / 3, 160, (160 + 160 + 16) / 3]
+    # The year before has 16 outside and 160 inside the peak, from its eleventh week on; each week is averaged with its neighbours.
+    expected = [16, (16 + 16 + 160) / 3, (16 + 160 + 160) / 3, 160]
     assert [round(got["S", "flu", h], 6) for h in (1, 2, 3, 4)] == [round(0.75 * e, 6) for e in expected]
     assert [round(got["N", "flu", h], 6) for h in (1, 2, 3, 4)] == [round(0.25 * e, 6) for e in expected]
     assert [got["N", "rsv", h] for h in (1, 2, 3, 4)] == [6.0] * 4
