@@ -39,7 +39,6 @@ from lakeloom.operators.merge import (
 )
 from lakeloom.operators.star import require_no_null
 from lakeloom.sources.landings import latest_run, run_summary
-from lakeloom.sources.tables import read_table
 from lakeloom.warehouse import Warehouse
 
 # Source count columns in table order (silver names are these, lower-cased).

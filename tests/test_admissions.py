@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from lakeloom.plans import admissions as am
