@@ -16,7 +16,7 @@ from lakeloom.plans import providers as pv
 from lakeloom.plans import respiratory as rx
 from lakeloom.plans import vaccines as vx
 from lakeloom.session import materialize, scratch_dir
-from lakeloom.sources.pages import RUN, land_records, require_complete, run_records
+from lakeloom.sources.pages import RUN, land_records, parse_once, require_complete, run_records
 from lakeloom.sources.tables import read_table
 from lakeloom.warehouse import Warehouse
 
@@ -172,8 +172,9 @@ def _page_runs(pages: DataFrame, records: DataFrame) -> DataFrame:
 
 def respiratory_load_log(pages: DataFrame) -> DataFrame:
     """What every respiratory run did; incomplete runs and runs without records fail first, as in the refresh."""
+    pages = parse_once(pages, rx.FEED)
     require_complete(pages, rx.FEED, allow_empty=False)
-    landed = materialize(land_records(pages, rx.FEED, keep_feed=True), "load-respiratory")
+    landed = materialize(land_records(pages, rx.FEED, keep=["feed"]), "load-respiratory")
     runs = _page_runs(pages, landed.select("feed", F.col("_batch_id").alias("batch_id")))
     rows = landed.join(runs.select("feed", F.col("batch_id").alias("_batch_id"), "seq"), ["feed", "_batch_id"]).drop("feed")
     keys = ("week_ending", "rpho_region", "age_group", "season")
@@ -183,6 +184,7 @@ def respiratory_load_log(pages: DataFrame) -> DataFrame:
 
 def provider_load_log(pages: DataFrame) -> DataFrame:
     """What every revoked-provider run did; it has no fact. Runs without records are listed with none."""
+    pages = parse_once(pages, pv.FEED)
     require_complete(pages, pv.FEED)
     record = F.transform_keys("record", lambda k, v: F.lower(k))
     keys = [F.try_element_at(record, F.lit(k)).alias(k) for k in pv.SILVER_KEYS]

@@ -18,7 +18,7 @@ from lakeloom.functions.text import ISO_DATE, US_DATE, date_or_null, instant, st
 from lakeloom.operators.components import bipartite_components
 from lakeloom.operators.dedup import latest_per_key
 from lakeloom.session import scratch_dir
-from lakeloom.sources.pages import RUN, PageFeed, land_records, require_complete, run_records
+from lakeloom.sources.pages import RUN, PageFeed, land_records, parse_once, require_complete, run_records
 from lakeloom.sources.tables import read_table
 from lakeloom.warehouse import Warehouse
 
@@ -53,6 +53,7 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze(pages: DataFrame) -> DataFrame:
     """Every record of every run that has records, as text with lineage (paging checked first)."""
+    pages = parse_once(pages, FEED)
     require_complete(pages, FEED)
     return land_records(pages, FEED)
 
@@ -100,10 +101,10 @@ def refresh(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
     An extract without records changes no table and returns the current mart.
     """
-    landed = bronze(pages)
-    if landed.isEmpty():
+    pages = parse_once(pages, FEED)
+    if not require_complete(pages, FEED):
         return warehouse.create_if_absent("gold.revoked_by_state", BY_STATE_SCHEMA)
-    b = warehouse.write("bronze.providers", landed)
+    b = warehouse.write("bronze.providers", land_records(pages, FEED))
     s = warehouse.write("silver.providers", silver(b))
     warehouse.write("gold.revoked_trends", trends(s))
     return warehouse.write("gold.revoked_by_state", by_state(s))
@@ -230,7 +231,7 @@ def provider_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_run_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Revocation triples added or removed between consecutive runs with records, per feed."""
-    pages = _pages(spark, folder)
+    pages = parse_once(_pages(spark, folder), FEED)
     require_complete(pages, FEED)
     recs = run_records(pages, FEED).select(
         *RUN,

@@ -27,7 +27,7 @@ from lakeloom.operators.dedup import latest_per_key
 from lakeloom.operators.merge import merge_insert_only, merge_upsert, require_unique_keys
 from lakeloom.operators.star import members, require_no_null
 from lakeloom.plans import vaccines as vx
-from lakeloom.sources.pages import PageFeed, land_records, require_complete
+from lakeloom.sources.pages import PageFeed, land_records, parse_once, require_complete
 from lakeloom.warehouse import Warehouse
 
 VIRUSES = ["cov", "flu", "rsv"]
@@ -102,6 +102,7 @@ DIMENSIONS = {
 
 def bronze(pages: DataFrame) -> DataFrame:
     """Every record of every run as text with lineage; incomplete runs and runs without records fail first."""
+    pages = parse_once(pages, FEED)
     require_complete(pages, FEED, allow_empty=False)
     return land_records(pages, FEED)
 

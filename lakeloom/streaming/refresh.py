@@ -26,7 +26,7 @@ from lakeloom.plans import providers as pv
 from lakeloom.plans import respiratory as rx
 from lakeloom.plans import vaccines as vx
 from lakeloom.session import scratch_dir
-from lakeloom.sources.pages import RUN, PageFeed, land_records, sequence_check
+from lakeloom.sources.pages import RUN, PageFeed, land_records, pages_with_new_keys, parsed_pages, sequence_check
 from lakeloom.sources.tables import read_table
 from lakeloom.streaming.runs import SEQ, RunFeed, RunLedger, apply_runs_stream, stream_table
 from lakeloom.warehouse import Warehouse
@@ -124,13 +124,11 @@ def refresh_vaccines(spark: SparkSession, folder: str, root: str) -> Warehouse:
 def apply_respiratory_runs(wh: Warehouse, pages: DataFrame, runs: int) -> int | None:
     """Apply complete respiratory page runs ``0 … runs-1`` as one step."""
     rx.create_gold_tables(wh)
-    seq = pages.groupBy("feed", F.col("batch_id").alias("_batch_id")).agg(F.min(SEQ).alias(SEQ))
-    counts = sequence_check(pages.drop(SEQ), rx.FEED).join(pages.select(*RUN, SEQ).distinct(), RUN)
-    empty = _first(counts.where(F.col("records") == 0))
-    # One row per run in the micro-batch; the join strategy is left to the
-    # optimizer (broadcast below the size threshold, shuffle above it).
-    landed = land_records(pages.drop(SEQ), rx.FEED, keep_feed=True)
-    b = wh.write("stage.respiratory_bronze_runs", landed.join(seq, ["feed", "_batch_id"]).drop("feed"))
+    empty = _first(pages.groupBy(SEQ).agg(F.sum("n").alias("records")).where(F.col("records") == 0))
+    # Landing stops at a run with a record key that its first record lacks, so such runs are kept out.
+    drifted = _first(pages_with_new_keys(pages, rx.FEED))
+    sound = pages if drifted is None else pages.where(F.col(SEQ) < drifted)
+    b = wh.write("stage.respiratory_bronze_runs", land_records(sound, rx.FEED, keep=[SEQ]))
     s = wh.write("stage.respiratory_runs", rx.silver(b, by=[SEQ], strict=False))
     malformed = _first(s.where(F.col("_malformed_date")))
     keys = ["week_ending", "season", "rpho_region", "age_group"]
@@ -139,7 +137,7 @@ def apply_respiratory_runs(wh: Warehouse, pages: DataFrame, runs: int) -> int |
         & F.col("age_group").isNotNull()
     )
     repeated = _first(reaching.groupBy(SEQ, *keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
-    failing = _earliest(empty, malformed, repeated)
+    failing = _earliest(empty, drifted, malformed, repeated)
     done = runs if failing is None else failing
     if done == 0:
         return failing
@@ -169,6 +167,7 @@ def refresh_respiratory(spark: SparkSession, folder: str, root: str) -> Warehous
         lambda rows, runs: apply_respiratory_runs(wh, rows, runs),
         lambda rows: rx.refresh(wh, rows),
         _page_status(rx.FEED),
+        lambda rows: parsed_pages(rows, rx.FEED),
     )
     apply_runs_stream(
         stream_table(spark, folder, "respiratory_pages", schema), RunLedger(spark, f"{root}/runs", feed), f"{root}/checkpoint"
@@ -190,6 +189,7 @@ def refresh_providers(spark: SparkSession, folder: str, root: str) -> Warehouse:
         None,
         lambda rows: pv.refresh(wh, rows),
         _page_status(pv.FEED),
+        lambda rows: parsed_pages(rows, pv.FEED),
     )
     apply_runs_stream(
         stream_table(spark, folder, "provider_pages", schema), RunLedger(spark, f"{root}/runs", feed), f"{root}/checkpoint"

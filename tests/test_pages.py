@@ -12,7 +12,7 @@ from lakeloom.plans import respiratory as rx
 from lakeloom.plans import vaccines as vx
 from lakeloom.session import scratch_dir
 from lakeloom.sources.listings import LISTING_COLUMNS, listing_items
-from lakeloom.sources.pages import PageFeed, sequence_check
+from lakeloom.sources.pages import PageFeed, land_records, sequence_check
 from lakeloom.warehouse import Warehouse
 
 PAGE = "page_id long, feed string, batch_id string, fetched_at timestamp, page_offset long, body string"
@@ -89,3 +89,23 @@ def test_listing_envelopes(spark):
     schema = "scan_ordinal long, scan_id string, scanned_at timestamp, provider string, org string, project string, region string, resource_type string, has_billing boolean, payload string"
     items = listing_items(spark.createDataFrame(values, schema)).selectExpr("scan_ordinal", "item_index", "to_json(item_v)").collect()
     assert sorted(map(tuple, items)) == [(0, 0, '{"n":2}'), (0, 1, '{"n":3}'), (3, 0, '{"items":{"n":1}}'), (4, 0, '"y"')]
+
+
+def test_numbers_keep_their_spelling(spark):
+    """Records made up for the test, with numbers inside strings and nested values."""
+    body = '[{"npi": 1.50, "state": "a \\"1.50\\", 2.0 ", "legal_name": -1e3, "first_name": true, "last_name": {"x": [1.0, "2.0"]}, "enrollment_id": null}]'
+    row = pv.bronze(_pages(spark, [body])).first()
+    assert (row["npi"], row["state"], row["legal_name"]) == ("1.50", 'a "1.50", 2.0 ', "-1e3")
+    assert (row["first_name"], row["last_name"], row["enrollment_id"]) == ("true", '{"x":[1.0,"2.0"]}', None)
+
+
+def test_keys_follow_the_first_record_of_the_run(spark):
+    """The first record is that of the first page with records; a later one may lack keys but bring no new ones."""
+    feed = PageFeed("pages", 1, False, ["a", "b"])
+    at = dt.datetime(2024, 1, 2, 3)
+    late = at + dt.timedelta(hours=1)
+    pages = [(2, "f", "r", at, 1, '[{"A": "2"}]'), (1, "f", "r", late, 0, '[{"a": "1", "b": 7}]'), (3, "f", "r", late, 2, "[]")]
+    landed = land_records(spark.createDataFrame(pages, PAGE), feed).orderBy("a").collect()
+    assert [tuple(r) for r in landed] == [(a, b, "2024-01-02T03:00:00.000000+00:00", "r") for a, b in (("1", "7"), ("2", None))]
+    with pytest.raises(Exception, match="absent from its run's first record: C"):
+        land_records(spark.createDataFrame([*pages, (4, "f", "r", at, 3, '[{"c": null}]')], PAGE), feed).collect()
