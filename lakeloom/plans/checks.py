@@ -11,6 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.text import (
+    ISO_DATE,
+    US_DATE,
+    date_or_null,
+    decimal_or_null,
+    integer_or_null,
+    local_timestamp_or_null,
+    strip_unicode,
+)
 from lakeloom.plans import providers as pv
 from lakeloom.plans import respiratory as rx
 from lakeloom.plans import vaccines as vx
@@ -153,3 +162,37 @@ def join_loss(wh: Warehouse) -> DataFrame:
 
 def fact_join_loss(spark: SparkSession, folder: str) -> DataFrame:
     return join_loss(refreshed_warehouse(spark, folder))
+
+
+def lost_values(latest: DataFrame, dataset: str, parsed: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Landed texts of ``latest`` rows that their parser can't read, counted per column.
+
+    ``parsed`` maps a silver column to its landed column and the parsed value, NULL where
+    the text is unreadable. NULL and blank texts are no losses. Only losses are exploded.
+    """
+    lost = [
+        F.when((strip_unicode(landed) != "") & value.isNull(), F.struct(F.lit(name).alias("column_name"), F.col(landed).alias("landed_value")))
+        for name, (landed, value) in parsed.items()
+    ]
+    return latest.select(F.explode(F.array_compact(F.array(*lost))).alias("lost")).groupBy("lost").agg(
+        F.count(F.lit(1)).cast("bigint").alias("silver_rows")
+    ).select(F.lit(dataset).alias("dataset"), "lost.*", "silver_rows")
+
+
+def silver_value_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed values behind a false 0 or NULL in the three silver tables."""
+    vaccines = {c.lower(): (c, integer_or_null(c)) for c in vx.COUNT_COLUMNS}
+    vaccines["administered_date"] = ("ADMINISTERED_DATE", local_timestamp_or_null("ADMINISTERED_DATE"))
+    parsers = {"int": integer_or_null, "int?": integer_or_null, "double": decimal_or_null}
+    respiratory = {
+        rx.RENAMES.get(k, k.lower()): (k, parsers[rx.column_kind(k)](k)) for k in rx.BRONZE_KEYS if rx.column_kind(k) in parsers
+    }  # an unreadable week-ending date stops that job instead
+    dates = {
+        "revocation_date": ("revocation_effective_date", date_or_null(strip_unicode("revocation_effective_date"), ISO_DATE, US_DATE)),
+        "reenrollment_bar_end": ("reenrollment_bar_end", date_or_null("reenrollment_bar_end", ISO_DATE)),
+    }
+    return _union([
+        lost_values(vx.latest_landed(read_table(spark, folder, "vaccine_landings")), "vaccines", vaccines),
+        lost_values(rx.latest_landed(rx.bronze(read_table(spark, folder, "respiratory_pages"))), "respiratory", respiratory),
+        lost_values(pv.latest_landed(pv.bronze(read_table(spark, folder, "provider_pages"))), "providers", dates),
+    ])

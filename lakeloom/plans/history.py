@@ -23,6 +23,46 @@ from lakeloom.warehouse import Warehouse
 #: The age group that sums up all others.
 SUBTOTAL = "All Ages"
 
+# ---------------------------------------------------------------- vintages
+
+
+def dose_vintages(landed: DataFrame) -> DataFrame:
+    """Doses of each month as known at the start of every later month.
+
+    A record is reduced to its last row per month of landing. Such a row counts from the next
+    month's start on, until the record's next one takes its place, so it adds its doses at one
+    start and takes back the former row's. Sums of these changes per start are few, whatever the
+    history's length, and their running totals are the doses known at each start.
+    """
+    known = F.add_months(F.trunc(instant("_ingestion_timestamp"), "month"), 1)
+    runs = landed.withColumn("as_of", known)
+    key = F.col("ADMINISTERED_DATE").alias("reported_date")
+    rows = vx.silver(runs.select("*", key), by=["as_of", "reported_date"]).where(F.col("administered_date").isNotNull())
+    before = F.lag("total_doses").over(Window.partitionBy("county", "reported_date").orderBy("as_of"))
+    changes = rows.select(
+        "as_of", F.trunc("administered_date", "month").alias("month"),
+        before.isNull().cast("int").alias("rows"), (F.col("total_doses") - F.coalesce(before, F.lit(0))).alias("doses"),
+    ).groupBy("as_of", "month").agg(F.sum("rows").alias("rows"), F.sum("doses").alias("doses"))
+    changes = materialize(changes, "dose-changes")
+    last = runs.agg(F.max("as_of").alias("last"))
+    starts = changes.groupBy("month").agg(F.min("as_of").alias("first")).crossJoin(last)  # one row
+    days = starts.select("month", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("as_of"))
+    month = Window.partitionBy("month")
+    so_far = month.orderBy("as_of")
+    totals = days.join(changes, ["as_of", "month"], "left").select(
+        "as_of", "month",
+        F.sum("rows").over(so_far).cast("bigint").alias("county_days"),
+        F.coalesce(F.sum("doses").over(so_far), F.lit(0)).cast("bigint").alias("doses"),
+    )
+    final = F.max_by("doses", "as_of").over(month)
+    return totals.withColumn("completeness", F.when(final != 0, F.col("doses") / final).cast("double"))
+
+
+def dose_report_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """How far early reports of a month's doses fell short of the final count."""
+    return dose_vintages(read_table(spark, folder, "vaccine_landings"))
+
+
 # ---------------------------------------------------------------- versions
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from lakeloom.functions.text import ISO_DATE, US_DATE, date_or_null, instant, strip_unicode
 from lakeloom.operators.components import bipartite_components
 from lakeloom.operators.dedup import latest_per_key
-from lakeloom.session import scratch_dir
+from lakeloom.session import materialize, scratch_dir
 from lakeloom.sources.pages import RUN, PageFeed, land_records, parse_once, require_complete, run_records
 from lakeloom.sources.tables import read_table
 from lakeloom.warehouse import Warehouse
@@ -58,11 +58,15 @@ def bronze(pages: DataFrame) -> DataFrame:
     return land_records(pages, FEED)
 
 
+def latest_landed(bronze_df: DataFrame) -> DataFrame:
+    """The landed record behind each silver row: the latest per raw npi, enrollment and revocation date."""
+    return latest_per_key(bronze_df, SILVER_KEYS, instant("_ingestion_timestamp"))
+
+
 def silver(bronze_df: DataFrame) -> DataFrame:
     """Latest row per raw (npi, enrollment_id, revocation date text), with typed dates and state."""
-    latest = latest_per_key(bronze_df, SILVER_KEYS, instant("_ingestion_timestamp"))
     state = F.upper(strip_unicode("state"))
-    return latest.select(
+    return latest_landed(bronze_df).select(
         "npi", "enrollment_id", "provider_type", "legal_name", "first_name", "last_name",
         F.when(state != "", state).alias("state"),
         date_or_null(strip_unicode("revocation_effective_date"), ISO_DATE, US_DATE).alias("revocation_date"),
@@ -257,3 +261,46 @@ def provider_run_changes(spark: SparkSession, folder: str) -> DataFrame:
         "feed", "batch_id", F.lit("removed").alias("change"), *SILVER_KEYS
     )
     return added.unionByName(removed)
+
+
+def provider_names(silver_df: DataFrame) -> DataFrame:
+    """Distinct ``(name, npi)``: the legal name, or first and last name, in capitals and with single blanks."""
+    legal = F.when(strip_unicode("legal_name") != "", F.col("legal_name"))
+    person = F.concat_ws(" ", F.coalesce("first_name", F.lit("")), F.coalesce("last_name", F.lit("")))
+    name = F.upper(strip_unicode(F.regexp_replace(F.coalesce(legal, person), r"(?U)\s+", " ")))
+    return silver_df.where(F.col("npi").isNotNull()).select(name.alias("name"), "npi").where(F.col("name") != "").distinct()
+
+
+def similar_names(names: DataFrame) -> DataFrame:
+    """Pairs of names at most one edit apart that two or more providers have, with those providers.
+
+    Two such names are equal, or become so once each loses at most one character. Every name
+    is therefore filed under itself and itself without each of its characters, and only
+    names filed together are compared. A pair of a name with itself needs two providers.
+    """
+    by_name = materialize(names.groupBy("name").agg(F.sort_array(F.collect_set("npi")).alias("npis")), "provider-names")
+    length = F.char_length("name")
+    without_one = F.transform(
+        F.sequence(F.lit(1), length), lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, length))
+    )
+    filed = by_name.select("name", F.explode(F.array_distinct(F.array_append(without_one, F.col("name")))).alias("form"))
+    a, b = filed.alias("a"), filed.alias("b")
+    near = (
+        a.join(b, (F.col("a.form") == F.col("b.form")) & (F.col("a.name") < F.col("b.name")))
+        .select(F.col("a.name").alias("name"), F.col("b.name").alias("similar_name"))
+        .distinct()
+        .withColumn("edits", F.levenshtein("name", "similar_name", 1))
+        .where("edits = 1")
+    )
+    pairs = near.join(by_name, "name").join(
+        by_name.select(F.col("name").alias("similar_name"), F.col("npis").alias("__other")), "similar_name"
+    ).select("name", "similar_name", "edits", F.sort_array(F.array_union("npis", "__other")).alias("npis"))
+    shared = by_name.select("name", F.col("name").alias("similar_name"), F.lit(0).alias("edits"), "npis")
+    return pairs.unionByName(shared).where(F.size("npis") >= 2).select(
+        "name", "similar_name", "edits", F.size("npis").cast("bigint").alias("providers"), "npis"
+    )
+
+
+def provider_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Revoked providers with the same or nearly the same name under different ids."""
+    return similar_names(provider_names(_silver(spark, folder)))

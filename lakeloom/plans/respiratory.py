@@ -50,7 +50,7 @@ TEXT_KEYS = {"SEASON", "AGE_GRP", "RPHO_REGION"}
 NULLABLE_INTS = {"MMWR_WEEK", "MMWR_YEAR"}
 
 
-def _kind(key: str) -> str:
+def column_kind(key: str) -> str:
     if key in TEXT_KEYS:
         return "text"
     if key == "WEEKENDING":
@@ -81,7 +81,7 @@ FACT_MEASURES = [
     "flu_a_tests", "flu_b_tests",
 ]
 FACT_KEYS = ["date_key", "region_key", "age_group_key", "season_key"]
-_KIND_BY_SILVER = {RENAMES.get(k, k.lower()): _kind(k) for k in BRONZE_KEYS}
+_KIND_BY_SILVER = {RENAMES.get(k, k.lower()): column_kind(k) for k in BRONZE_KEYS}
 FACT_SCHEMA = StructType(
     [StructField(k, LongType(), False) for k in FACT_KEYS]
     + [
@@ -107,6 +107,13 @@ def bronze(pages: DataFrame) -> DataFrame:
     return land_records(pages, FEED)
 
 
+def latest_landed(bronze_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The landed record behind each silver row: the latest per raw (SEASON, AGE_GRP, RPHO_REGION, WEEKENDING)."""
+    return latest_per_key(
+        bronze_df, [*by, "SEASON", "AGE_GRP", "RPHO_REGION", "WEEKENDING"], instant("_ingestion_timestamp")
+    )
+
+
 def silver(bronze_df: DataFrame, by: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """Latest record per raw (SEASON, AGE_GRP, RPHO_REGION, WEEKENDING), typed.
 
@@ -115,13 +122,10 @@ def silver(bronze_df: DataFrame, by: Sequence[str] = (), strict: bool = True) ->
     instead. Columns named in ``by`` (a run number, say) are kept and split
     the key further.
     """
-    latest = latest_per_key(
-        bronze_df, [*by, "SEASON", "AGE_GRP", "RPHO_REGION", "WEEKENDING"], instant("_ingestion_timestamp")
-    )
     out = []
     for key in BRONZE_KEYS:
         name = RENAMES.get(key, key.lower())
-        kind = _kind(key)
+        kind = column_kind(key)
         if kind == "text":
             e = F.col(key)
         elif kind == "date":
@@ -141,7 +145,7 @@ def silver(bronze_df: DataFrame, by: Sequence[str] = (), strict: bool = True) ->
     extra = [] if strict else [
         (F.col("WEEKENDING").isNotNull() & date_or_null(strip_unicode("WEEKENDING"), US_DATE_LOOSE).isNull()).alias("_malformed_date")
     ]
-    return latest.select(*by, *out, "_ingestion_timestamp", "_batch_id", *extra)
+    return latest_landed(bronze_df, by).select(*by, *out, "_ingestion_timestamp", "_batch_id", *extra)
 
 
 def dimension_rows(silver_df: DataFrame) -> dict[str, DataFrame]:

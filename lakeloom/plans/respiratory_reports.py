@@ -271,3 +271,32 @@ def mmwr_week_check(spark: SparkSession, folder: str) -> DataFrame:
                        week.alias("expected_week"), year.alias("expected_year"))
     bad = ~F.col("mmwr_week").eqNullSafe(F.col("expected_week")) | ~F.col("mmwr_year").eqNullSafe(F.col("expected_year"))
     return checked.where(bad)
+
+
+def age_adjusted_rates(silver_df: DataFrame) -> DataFrame:
+    """Admissions per 100,000 residents and week by season, region and virus, crude and age-adjusted.
+
+    The adjusted rate averages the rates of a region's age groups, weighted by the population
+    of these groups in all regions. Rows are first summed per age group, so the weights are
+    joined to a few rows per region.
+    """
+    rows = silver_df.where(
+        F.col("season").isNotNull() & F.col("rpho_region").isNotNull() & F.col("week_ending").isNotNull()
+        & (F.col("age_group") != SUBTOTAL) & (F.col("population") > 0)
+    )
+    long = _per_virus(rows, ["season", "rpho_region", "age_group", "population"], {"adm": "adm"})
+    groups = long.groupBy("season", "virus", "age_group", "rpho_region").agg(
+        F.sum("adm").alias("adm"), F.sum("population").alias("residents")
+    )
+    everywhere = groups.groupBy("season", "virus", "age_group").agg(F.sum("residents").alias("weight"))
+    rate = lambda adm, residents: 100_000 * adm.cast("double") / residents
+    return groups.join(everywhere, ["season", "virus", "age_group"]).groupBy("season", "rpho_region", "virus").agg(
+        F.sum("adm").cast("bigint").alias("admissions"),
+        rate(F.sum("adm"), F.sum("residents")).alias("crude_rate"),
+        (F.sum(F.col("weight") * rate(F.col("adm"), F.col("residents"))) / F.sum("weight")).alias("adjusted_rate"),
+    )
+
+
+def age_adjusted_admission_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission rates that compare regions as if all had the same age structure."""
+    return age_adjusted_rates(_silver(spark, folder))

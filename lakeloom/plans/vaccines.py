@@ -152,6 +152,11 @@ def load_bronze(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
+def latest_landed(bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The landed row behind each silver row: the latest per raw (COUNTY, ADMINISTERED_DATE)."""
+    return latest_per_key(bronze, [*by, "COUNTY", "ADMINISTERED_DATE"], instant("_ingestion_timestamp"))
+
+
 def silver(bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest row per raw (COUNTY, ADMINISTERED_DATE), typed.
 
@@ -160,7 +165,6 @@ def silver(bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     CALIFORNIA' after trimming all Unicode blanks and upper-casing. Columns
     named in ``by`` (a run number, say) are kept and split the key further.
     """
-    latest = latest_per_key(bronze, [*by, "COUNTY", "ADMINISTERED_DATE"], instant("_ingestion_timestamp"))
     out = []
     for c in SILVER_COLUMNS:
         if c == "county":
@@ -174,7 +178,7 @@ def silver(bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             out.append(F.col(c))
         else:
             out.append(integer_or_zero(c.upper()).alias(c))
-    return latest.select(*by, *out)
+    return latest_landed(bronze, by).select(*by, *out)
 
 
 # ---------------------------------------------------------------- gold

@@ -6,6 +6,7 @@ import json
 import os
 from collections import defaultdict
 
+from lakeloom.functions.text import integer_or_null
 from lakeloom.plans import checks as ck
 
 
@@ -53,3 +54,11 @@ def test_page_sequence_matches_model(spark, sf0001):
         pages = [r.asDict() for r in spark.read.parquet(os.path.join(sf0001, f"{feed.source}.parquet")).collect()]
         want = _model_sequence(pages, feed.page_size, feed.enveloped)
         assert {k[1:]: v for k, v in got.items() if k[0] == feed.source} == want
+
+
+def test_lost_values_are_those_that_silver_shows_as_zero(spark):
+    """Landed counts made up for the test: readable, blank and unreadable ones."""
+    values = [("0",), (" 7 ",), (None,), ("  ",), ("12.0",), ("12.0",), ("suppressed",), (" suppressed",)]
+    latest = spark.createDataFrame(values, "DOSES string")
+    lost = ck.lost_values(latest, "d", {"doses": ("DOSES", integer_or_null("DOSES"))}).collect()
+    assert sorted(map(tuple, lost)) == [("d", "doses", " suppressed", 1), ("d", "doses", "12.0", 2), ("d", "doses", "suppressed", 1)]

@@ -98,3 +98,27 @@ def test_page_load_logs(spark):
     assert [tuple(r)[1:3] + tuple(r)[4:] for r in found.orderBy("run_time", "feed").collect()] == [
         ("f", "run-2", 2, 1, None, None), ("f", "run-3", 0, 0, None, None), ("g", "run-3", 2, 2, None, None),
     ]
+
+
+def test_vintages_equal_silver_of_the_rows_known_by_then(spark, sf0001):
+    landed = spark.read.parquet(f"{sf0001}/vaccine_landings.parquet")
+    got = hi.dose_vintages(landed).collect()
+    days = sorted({r["as_of"] for r in got})
+    assert all((b.year - a.year) * 12 + b.month - a.month == 1 and b.day == 1 for a, b in zip(days, days[1:]))
+    final = {r["month"]: r["doses"] for r in got if r["as_of"] == days[-1]}
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        known = vx.silver(landed.where(F.col("_ingestion_timestamp").cast("timestamp") < F.lit(day).cast("timestamp")))
+        want = known.where("administered_date is not null").groupBy(F.trunc("administered_date", "month").alias("m")).agg(F.count("*"), F.sum("total_doses"))
+        assert sorted((r["month"], r["county_days"], r["doses"]) for r in got if r["as_of"] == day) == sorted(map(tuple, want.collect()))
+    assert all(r["completeness"] == (r["doses"] / final[r["month"]] if final[r["month"]] else None) for r in got)
+
+
+def test_vintage_keeps_what_later_runs_leave_out(spark):
+    """A run at the very start of a month is known only a month later."""
+    rows = landing(spark, [(1, "Alva", "2021-12-05T00:00:00", "5"), (2, "Bea", "2021-12-05T00:00:00", "n/a"), (3, "Alva", "2021-12-05T00:00:00", "8")])
+    times = {1: "2022-01-31T23:59:59+00:00", 2: "2022-02-01T00:00:00+00:00", 3: "2022-04-02T00:00:00+00:00"}
+    at = F.create_map(*[F.lit(x) for d, t in times.items() for x in (f"run-{d:02d}", t)])
+    got = hi.dose_vintages(rows.withColumn("_ingestion_timestamp", F.element_at(at, F.col("_batch_id")))).orderBy("as_of").collect()
+    december = dt.date(2021, 12, 1)
+    want = [(2, 1, 5, 5 / 8), (3, 2, 5, 5 / 8), (4, 2, 5, 5 / 8), (5, 2, 8, 1.0)]
+    assert [tuple(r) for r in got] == [(dt.date(2022, m, 1), december, *rest) for m, *rest in want]

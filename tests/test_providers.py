@@ -58,3 +58,32 @@ def test_trends_running_total(spark, sf001):
     for r in rows:
         total += r["revocations"]
         assert r["running_total"] == total
+
+
+def test_similar_names_match_all_pairs(spark):
+    """Names made up from few letters, so that many are one edit apart, against comparing all pairs."""
+    from itertools import combinations_with_replacement, product
+
+    def one_edit(a, b):
+        if len(a) > len(b):
+            a, b = b, a
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+    names = ["".join(p) for n in (1, 2, 3) for p in product("AÉ𝒳", repeat=n)]
+    npis = {n: {str(i % 7), str(i % 3)} if i % 4 else {str(i % 5)} for i, n in enumerate(names)}
+    want = {}
+    for a, b in combinations_with_replacement(sorted(names, key=str.encode), 2):
+        both = sorted(npis[a] | npis[b])
+        if (a == b or one_edit(a, b)) and len(both) >= 2:
+            want[a, b] = (int(a != b), len(both), both)
+    rows = spark.createDataFrame([(n, i) for n in names for i in npis[n]], "name string, npi string")
+    got = pv.similar_names(rows).collect()
+    assert len(got) == len(want) and {(r[0], r[1]): tuple(r)[2:] for r in got} == want
+
+
+def test_provider_names_are_cleaned(spark):
+    rows = [("1", " Acme  \tCare ", "x", "y"), ("2", " ", "Jo", None), ("3", None, None, "Lee"), ("4", None, None, None), (None, "A", "", ""), ("1", "ACME CARE", None, None)]
+    names = pv.provider_names(spark.createDataFrame(rows, "npi string, legal_name string, first_name string, last_name string"))
+    assert sorted(map(tuple, names.collect())) == [("ACME CARE", "1"), ("JO", "2"), ("LEE", "3")]
