@@ -43,7 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         opt = jsc.sc().getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
             )
