@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
+import tempfile
+from itertools import combinations_with_replacement, product
+
 from pyspark.sql import functions as F
 
 from lakeloom.operators.components import bipartite_components
@@ -62,8 +68,6 @@ def test_trends_running_total(spark, sf001):
 
 def test_similar_names_match_all_pairs(spark):
     """Names made up from few letters, so that many are one edit apart, against comparing all pairs."""
-    from itertools import combinations_with_replacement, product
-
     def one_edit(a, b):
         if len(a) > len(b):
             a, b = b, a
@@ -87,3 +91,26 @@ def test_provider_names_are_cleaned(spark):
     rows = [("1", " Acme  \tCare ", "x", "y"), ("2", " ", "Jo", None), ("3", None, None, "Lee"), ("4", None, None, None), (None, "A", "", ""), ("1", "ACME CARE", None, None)]
     names = pv.provider_names(spark.createDataFrame(rows, "npi string, legal_name string, first_name string, last_name string"))
     assert sorted(map(tuple, names.collect())) == [("ACME CARE", "1"), ("JO", "2"), ("LEE", "3")]
+
+
+def test_reports_on_hand_written_records(spark):
+    """Landed pages made up for the test: a shared enrollment, a repeated revocation and a record without a state."""
+    day = lambda text: dt.date.fromisoformat(text)
+    keys = ["npi", "enrollment_id", "state", "revocation_effective_date", "revocation_reason", "reenrollment_bar_end"]
+    records = [
+        ("1", "E1", "CA", "2023-01-05", "Felony", "2026-01-01"), ("1", "E2", "ca ", "2024-03-01", " Felony ", "2025-01-01"),
+        ("2", "E1", "CA", "2023-06-01", None, "2024-06-30"), ("3", "E3", None, "2023-06-02", None, "2026-01-01"),
+    ]
+    body = json.dumps([dict(zip(keys, r)) for r in records])
+    pages = spark.createDataFrame(
+        [(1, "f", "b", dt.datetime(2024, 5, 1), 0, body)],
+        "page_id long, feed string, batch_id string, fetched_at timestamp, page_offset long, body string",
+    )
+    folder = tempfile.mkdtemp(prefix="lakeloom-providers-", dir="/tmp")
+    pages.write.parquet(os.path.join(folder, "provider_pages.parquet"))
+    rows = lambda report: sorted((tuple(r) for r in report(spark, folder).collect()), key=repr)
+    assert rows(pv.revocations_by_reason) == [(2023, "Felony", 1, 1), (2023, None, 2, 2), (2024, "Felony", 1, 1)]
+    assert rows(pv.provider_repeat_revocations) == [("1", 2, 2, 2, day("2023-01-05"), day("2024-03-01"))]
+    assert rows(pv.enrollment_conflicts) == [("E1", 2, ["1", "2"], 2)]
+    assert rows(pv.active_reenrollment_bars) == [("CA", 1, day("2026-01-01"))]
+    assert rows(pv.approx_distinct_providers_by_state) == [("CA", 2.0)]
