@@ -11,7 +11,8 @@ one plan with the same outcome: bronze and silver end as the last run's, the
 dimensions gain every run's members, and each fact key takes the row of the
 latest run that holds it (a row reaches the fact only if its county was a
 dimension member by its own run). Provider runs are whole extracts that replace
-every table, and are applied one by one.
+every table: the tables of all ready runs are computed together, and each run
+still leaves its own version of every table.
 """
 
 from __future__ import annotations
@@ -179,6 +180,24 @@ def refresh_respiratory(spark: SparkSession, folder: str, root: str) -> Warehous
 # ---------------------------------------------------------------- revoked providers
 
 
+def apply_provider_runs(wh: Warehouse, pages: DataFrame, runs: int) -> int | None:
+    """Apply complete provider page runs ``0 … runs-1`` as one step; each run with records replaces every table."""
+    # Landing stops at a run with a record key that its first record lacks.
+    failing = _first(pages_with_new_keys(pages, pv.FEED))
+    sound = pages.where(F.col(SEQ) < (runs if failing is None else failing))
+    counts = sound.groupBy(SEQ).agg(F.sum("n").alias("records")).where(F.col("records") > 0)
+    filled = [int(r[SEQ]) for r in counts.orderBy(SEQ).collect()]
+    if not filled:
+        return failing
+    b = wh.write("stage.provider_bronze_runs", land_records(sound, pv.FEED, keep=[SEQ]))
+    s = wh.write("stage.provider_runs", pv.silver(b, by=[SEQ]))
+    wh.write_versions("bronze.providers", b, SEQ, filled)
+    wh.write_versions("silver.providers", s, SEQ, filled)
+    wh.write_versions("gold.revoked_trends", pv.trends(s, by=[SEQ]), SEQ, filled)
+    wh.write_versions("gold.revoked_by_state", pv.by_state(s, by=[SEQ]), SEQ, filled)
+    return failing
+
+
 def refresh_providers(spark: SparkSession, folder: str, root: str) -> Warehouse:
     """Apply every complete landed revoked-provider run; runs without records change nothing."""
     schema = read_table(spark, folder, "provider_pages").schema
@@ -186,7 +205,7 @@ def refresh_providers(spark: SparkSession, folder: str, root: str) -> Warehouse:
     feed = RunFeed(
         RUN,
         F.col("fetched_at"),
-        None,
+        lambda rows, runs: apply_provider_runs(wh, rows, runs),
         lambda rows: pv.refresh(wh, rows),
         _page_status(pv.FEED),
         lambda rows: parsed_pages(rows, pv.FEED),

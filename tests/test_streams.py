@@ -12,7 +12,7 @@ from lakeloom.functions.text import instant
 from lakeloom.plans import providers as pv
 from lakeloom.plans import respiratory as rx
 from lakeloom.plans import vaccines as vx
-from lakeloom.sources.pages import RUN
+from lakeloom.sources.pages import RUN, parsed_pages
 from lakeloom.streaming import refresh as rf
 from lakeloom.warehouse import Warehouse
 
@@ -115,6 +115,26 @@ def test_provider_stream_applies_every_run_and_stops_at_a_bad_one(spark, scratch
     assert _rows(spark.read.parquet(os.path.join(root, "runs", "applied"))) == [("revoked", "b0"), ("revoked", "b1")]
 
 
+def test_provider_runs_share_their_jobs_and_leave_a_version_each(spark, scratch):
+    """Made-up extracts; the second is empty and the third has no state."""
+    bodies = ['[{"npi": "1", "state": "CA"}]', "[]", '[{"npi": "3", "state": null}]'] + ['[{"npi": "4", "state": "OR"}]'] * 9
+
+    def apply(runs):
+        rows = [("revoked", f"b{i}", 0, body, i) for i, body in enumerate(bodies[:runs])]
+        pages = spark.createDataFrame(rows, "feed string, batch_id string, page_offset long, body string, _run_seq int")
+        wh = Warehouse(spark, os.path.join(scratch, f"runs-{runs}"))
+        spark.sparkContext.setJobGroup(wh.root, "provider runs")
+        assert rf.apply_provider_runs(wh, parsed_pages(pages.withColumn("fetched_at", F.current_timestamp()), pv.FEED), runs) is None
+        return wh, len(spark.sparkContext.statusTracker().getJobIdsForGroup(wh.root))
+
+    (_, few), (wh, many) = apply(4), apply(12)
+    assert many < 2 * few
+    for table in ("bronze.providers", "silver.providers", "gold.revoked_trends", "gold.revoked_by_state"):
+        assert len(wh._versions(table)) == 11, table
+    states = [_rows(spark.read.parquet(f"{wh.root}/gold/revoked_by_state/v{v:08d}").select("state")) for v in (1, 2, 3)]
+    assert states == [[("CA",)], [], [("OR",)]]
+
+
 def test_resource_state_ignores_arrival_order_and_resumes(spark, sf0001, scratch):
     from lakeloom.streaming import resource_state as rs
 
