@@ -441,3 +441,14 @@ def test_real_tables_match_model(spark, sf0001):
         rows = [r for r in summary if r["scan_id"] == t["scan_id"] and r["provider"] != "TOTAL"]
         assert t["sort_order"] == len(rows) + 1
         assert math.isclose(t["cost"], sum(r["cost"] for r in rows), rel_tol=1e-9)
+
+
+def test_tag_pairs_of_any_shape(odd, spark):
+    _, prices, *_ = odd
+    # Pairs made up for this test: strings only, then with missing, null, numeric and lower-case members.
+    plain = [{"Key": "a", "Value": "1"}, None, {"Key": "", "Value": "x"}, {"Key": "b"}, {"Key": "a", "Value": "2"}, {"Key": "c", "Value": None}]
+    mixed = [{"Key": "a", "Value": 1}, {"key": "b", "value": True}, {"Key": 0, "Value": "x"}, {"Key": None, "key": "n"}, "text"]
+    items = [{"InstanceId": "i-1", "Tags": plain}, {"InstanceId": "i-2", "Tags": mixed}, {"InstanceId": "i-3", "Tags": "none"}]
+    listings = spark.createDataFrame([_listing(0, "s1", "aws", "EC2 Instance", json.dumps(items))], LISTING_SCHEMA)
+    got = {r["item_index"]: r["tags"] for r in _dicts(inv.aws_resources(listing_items(listings), prices))}
+    assert got == {0: {"a": "2", "b": "", "c": ""}, 1: {"a": "1", "b": "True"}, 2: {}}
