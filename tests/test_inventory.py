@@ -443,6 +443,19 @@ def test_real_tables_match_model(spark, sf0001):
         assert math.isclose(t["cost"], sum(r["cost"] for r in rows), rel_tol=1e-9)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tag_key_coverage_reads_resources_once(odd):
+    listings, prices, *_ = odd
+    resources = inv.gcp_resources(listing_items(listings), prices)
+    coverage = inv.tag_key_coverage(resources)
+    assert _plan(coverage).count("parseJson") == 1
+    got = {r["tag_key"]: (r["with_key"], r["resources"], r["coverage"]) for r in _dicts(coverage)}
+    assert got == {k: (1, 6, 1 / 6) for k in ("a", "b", "a-b", "x", "serving.example.com/location")}
+
+
 def test_tag_pairs_of_any_shape(odd, spark):
     _, prices, *_ = odd
     # Pairs made up for this test: strings only, then with missing, null, numeric and lower-case members.
