@@ -447,6 +447,18 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_reports_read_written_resources(spark, odd, tmp_path):
+    names = ("inventory_listings", "resource_prices", "billing_exports", "service_types")
+    for df, name in zip(odd, names, strict=True):
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    resources = ir._audit(spark, str(tmp_path)).resources
+    # No value is taken from a listed item again, however often a report reads the resources.
+    assert "variant" not in _plan(resources).lower()
+    numbers = _dicts(inv.numbered(resources, ["scan_id", "resource_id"]))
+    assert all(r.keys() == {"scan_id", "resource_id", "number"} for r in numbers)
+    assert sorted(r["number"] for r in numbers if r["scan_id"] == "s2") == [1, 2]
+
+
 def test_tag_key_coverage_reads_resources_once(odd):
     listings, prices, *_ = odd
     resources = inv.gcp_resources(listing_items(listings), prices)
