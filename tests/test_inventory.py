@@ -477,3 +477,21 @@ def test_tag_pairs_of_any_shape(odd, spark):
     listings = spark.createDataFrame([_listing(0, "s1", "aws", "EC2 Instance", json.dumps(items))], LISTING_SCHEMA)
     got = {r["item_index"]: r["tags"] for r in _dicts(inv.aws_resources(listing_items(listings), prices))}
     assert got == {0: {"a": "2", "b": "", "c": ""}, 1: {"a": "1", "b": "True"}, 2: {}}
+
+
+def test_whole_listings_give_the_same_resources(odd, spark):
+    listings, prices, *_ = odd
+    # Items made up for this test: numbers in several spellings, values that count as missing, tags of any shape, text after a value.
+    odd_values = '[{"name": 1.50, "zone": 0.0, "status": false, "machineType": 12.0, "labels": {"b": true, "a": null, "c": 0.25, "d": [1, {"z": 1, "y": "é"}]}}, [1], "x", {"name": {"b": 1, "a": []}, "labels": {}, "resourceLabels": {"k": false}}]'
+    pairs = '[{"InstanceId": 7, "Tags": [{"Key": "a", "Value": 1}, {"key": "b", "value": true}, {"Key": 0}, {"Key": null, "key": "n"}, "t", {"Key": "a"}]}, {"Tags": null, "TagList": [{"Key": "k"}]}, ["i"]]'
+    payloads = [("gcp", "Compute Instance", odd_values), ("gcp", "Compute Instance", '{"name": "a"} {"name": "b"}'), ("gcp", "Other", '{"name": "a"}'), ("gcp", "GKE Cluster", '{"name": NaN}'),
+                ("aws", "EC2 Instance", pairs), ("aws", "EKS Cluster", '[{"b": 1.0, "a": "\\u00e9"}, "", {}]'), ("aws", "Other", '["a", {"Name": "b"}]')]
+    more = spark.createDataFrame([_listing(100 + i, "s3", *p) for i, p in enumerate(payloads)], LISTING_SCHEMA)
+    both = listings.unionByName(more)
+    items = listing_items(both)
+    cols = [c for c in inv.RESOURCE_COLUMNS if c not in ("scan_ordinal", "item_index")]
+    for whole, single in ((inv.listed_gcp_resources, inv.gcp_resources), (inv.listed_aws_resources, inv.aws_resources)):
+        resources = whole(both, prices)
+        # Values are not taken one by one out of a VARIANT.
+        assert "variant" not in _plan(resources).lower()
+        _compare(_dicts(resources), _dicts(single(items, prices)), ["scan_ordinal", "item_index"], cols)
