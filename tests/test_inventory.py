@@ -15,7 +15,9 @@ from decimal import Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from lakeloom.operators.numbering import with_numbers
 from lakeloom.plans import billing as bl
 from lakeloom.plans import inventory as inv
 from lakeloom.plans import inventory_reports as ir
@@ -459,6 +461,28 @@ def test_reports_read_written_resources(spark, odd, tmp_path):
     assert sorted(r["number"] for r in numbers if r["scan_id"] == "s2") == [1, 2]
 
 
+def test_export_keeps_the_sorted_rows_in_place(spark, odd, tmp_path):
+    listings, prices, *_ = odd
+    resources = inv.audited(*[read(listings, prices, ["tag_group"]) for read in (inv.listed_gcp_resources, inv.listed_aws_resources)], "tag_group")
+    # Tag groups read with the values are those worked out from the tags.
+    assert resources.where(~F.col("tag_group").eqNullSafe(inv.tag_text(F.col("tags")))).count() == 0
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = inv.ranked(resources).persist()
+        rows = inv.export_rows(with_numbers(ranked, ["scan_id"]))
+        # Numbering moves no row to another partition, so writing in order takes no second global sort.
+        sizes = [df.groupBy(F.spark_partition_id().alias("at")).count().orderBy("at").collect() for df in (ranked, rows)]
+        assert sizes[0] == sizes[1] and len(sizes[0]) > 1
+        ir.write_per_scan(rows, f"{tmp_path}/export", "number", in_order=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = {r["scan_id"]: r["n"] for r in _dicts(resources.groupBy("scan_id").agg(F.count("*").alias("n")))}
+    for scan, n in want.items():
+        files = sorted((tmp_path / "export" / f"scan_id={scan}").glob("part-*"))
+        assert [json.loads(line)["number"] for f in files for line in f.read_text().splitlines()] == list(range(1, n + 1))
+    assert max(want.values()) > 5
+
+
 def test_tag_key_coverage_reads_resources_once(odd):
     listings, prices, *_ = odd
     resources = inv.gcp_resources(listing_items(listings), prices)
